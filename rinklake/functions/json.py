@@ -74,3 +74,12 @@ def object_keys(variant: Column) -> Column:
 def is_object(variant: Column) -> Column:
     """True when the variant holds a JSON object."""
     return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+
+
+def ntz_literal(t) -> Column:
+    """A wall-clock literal that survives any session or process time zone.
+
+    Python datetimes are converted through the local zone when passed as
+    literals; going through ISO text keeps the exact wall time.
+    """
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
