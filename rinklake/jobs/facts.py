@@ -63,3 +63,19 @@ def first_to_n_win_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def score_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_anomalies(plays_of(spark, root))
+
+
+def first_to_n_end_to_end(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """From raw pages and fetch results to the win rates, writing every intermediate table.
+
+    Games are the final table of the in-order snapshot replay; plays and
+    roster come from the staged documents, which are written first.
+    """
+    from rinklake.jobs.games import games_replay_snapshots
+
+    games = games_replay_snapshots(spark, root, workspace(spark, "end_to_end_games", root))
+    staged = materialize(_staged(spark, root), workspace(spark, "end_to_end_staged", root))
+    docs = facts.parse_documents(staged)
+    plays = materialize(facts.shred_plays(docs, now), workspace(spark, "end_to_end_plays", root))
+    materialize(facts.shred_roster(docs, now), workspace(spark, "end_to_end_roster", root))
+    return scoring.first_to_n(scoring.score_transitions(scoring.scoring_plays(plays, games)))

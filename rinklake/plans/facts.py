@@ -52,17 +52,19 @@ def _now(now) -> Column:
     return F.lit(now).cast("timestamp_ntz")
 
 
-def shred_plays(docs: DataFrame, now=None) -> DataFrame:
+def shred_plays(docs: DataFrame, now=None, keep: list[str] | None = None) -> DataFrame:
     """One typed row per element of each document's ``plays`` array.
 
     ``period_num``, ``ot_periods`` and ``period_type`` come from the
     document's own ``periodDescriptor`` and repeat on every play.
     ``create_dtm`` is the document's retrieval time, ``update_dtm`` is
-    ``now`` (the rebuild time).
+    ``now`` (the rebuild time).  ``keep`` names extra document columns to
+    carry onto every play row.
     """
+    keep = keep or []
     root = typed_columns(F.col("doc"), DOC_ROOT_FIELDS[1:])
     exploded = docs.select(
-        "game_id", *root, "retrieve_dtm", F.explode("doc.plays").alias("play")
+        "game_id", *root, "retrieve_dtm", *keep, F.explode("doc.plays").alias("play")
     )
     return exploded.select(
         "game_id",
@@ -70,7 +72,8 @@ def shred_plays(docs: DataFrame, now=None) -> DataFrame:
         *typed_columns(F.col("play"), PLAY_FIELDS),
         F.col("retrieve_dtm").alias("create_dtm"),
         _now(now).alias("update_dtm"),
-    ).select(*PLAY_COLUMNS)
+        *keep,
+    ).select(*PLAY_COLUMNS, *keep)
 
 
 def shred_roster(docs: DataFrame, now=None) -> DataFrame:
