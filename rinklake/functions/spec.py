@@ -82,3 +82,20 @@ def variant_columns(variant: Column, fields: list[Field]) -> list[Column]:
         .alias(f.name)
         for f in fields
     ]
+
+
+# DuckDB equivalents of the typed reads, for reference SQL written beside
+# the jobs.  ``json`` is a DuckDB expression holding a JSON value.
+_DUCK_READERS = {
+    "long": "TRY_CAST(TRY_CAST(json_extract_string({j}, '$.{p}') AS DECIMAL(38,0)) AS BIGINT)",
+    "text": "json_extract_string({j}, '$.{p}')",
+    "ts": "TRY_CAST(json_extract_string({j}, '$.{p}') AS TIMESTAMP)",
+    "date": "TRY_CAST(json_extract_string({j}, '$.{p}') AS DATE)",
+}
+
+
+def duck_columns(json: str, fields: list[Field]) -> str:
+    """Comma-separated DuckDB select list reading ``fields`` from ``json``."""
+    return ",\n           ".join(
+        _DUCK_READERS[f.kind].format(j=json, p=f.path) + f" AS {f.name}" for f in fields
+    )

@@ -199,3 +199,101 @@ def unmapped_detail_keys(staged: DataFrame) -> DataFrame:
     return per_doc.groupBy("key").agg(
         F.sum("n").cast("bigint").alias("plays"), F.count(F.lit(1)).cast("bigint").alias("documents")
     )
+
+
+def _docs_sql(body: str) -> str:
+    from rinklake.sources.documents import STAGED_DOCUMENTS_SQL
+
+    return f"WITH {STAGED_DOCUMENTS_SQL},\n{body}"
+
+
+_PENDING_SQL = """pending AS (
+    SELECT DISTINCT game_id FROM game_store
+    WHERE game_state_id = 7 AND game_type IN (1, 2, 3) AND game_id IS NOT NULL
+      AND game_id NOT IN (SELECT game_id FROM staged_documents)
+)"""
+
+# DuckDB reference: stored games that are final and of types 2 or 3.
+FINISHED_GAMES_SQL = """SELECT game_id, season_id, game_type, game_state_id FROM game_store
+WHERE game_state_id = 7 AND game_type IN (2, 3)"""
+
+# DuckDB reference: pending finished games.
+FETCH_BACKLOG_SQL = _docs_sql(_PENDING_SQL + "\nSELECT game_id FROM pending")
+
+# DuckDB reference: number of pending finished games.
+BACKLOG_COUNT_SQL = _docs_sql(_PENDING_SQL + "\nSELECT count(*)::BIGINT AS pending_count FROM pending")
+
+# DuckDB reference: the 100 smallest pending ids as one sorted list.
+FETCH_NEXT_BATCH_SQL = _docs_sql(
+    _PENDING_SQL
+    + "\nSELECT coalesce(list(game_id ORDER BY game_id), []::BIGINT[]) AS game_ids"
+    + " FROM (SELECT game_id FROM pending ORDER BY game_id LIMIT 100)"
+)
+
+# DuckDB reference: literal NOT IN over the ids of fetched JSON objects.
+PENDING_NOT_IN_SQL = """SELECT game_id FROM game_store
+WHERE game_state_id = 7 AND game_type IN (1, 2, 3)
+  AND game_id NOT IN (
+      SELECT TRY_CAST(TRY_CAST(json_extract_string(payload, '$.id') AS DECIMAL(38,0)) AS BIGINT)
+      FROM pbp_fetches
+      WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+  )"""
+
+# DuckDB reference: one row per staged document.
+APPEND_NEW_DOCUMENTS_SQL = _docs_sql("unused AS (SELECT 1)\nSELECT game_id, fetch_id, retrieve_dtm FROM staged_documents")
+
+# DuckDB reference: staged documents whose id is not a stored game.
+ORPHAN_DOCUMENTS_SQL = _docs_sql(
+    """unused AS (SELECT 1)
+SELECT game_id,
+       CASE WHEN json_type(payload, '$.plays') = 'ARRAY' THEN json_array_length(payload, '$.plays') ELSE 0 END::BIGINT AS plays
+FROM staged_documents
+WHERE game_id NOT IN (SELECT game_id FROM game_store WHERE game_id IS NOT NULL)"""
+)
+
+# DuckDB reference: staged ids plus one fact row per play.
+LOADED_GAME_IDS_SQL = _docs_sql(
+    """unused AS (SELECT 1)
+SELECT game_id, 'staged' AS source FROM staged_documents
+UNION ALL
+SELECT s.game_id, 'fact' AS source
+FROM staged_documents s, json_each(s.payload, '$.plays') p
+WHERE json_type(s.payload, '$.plays') = 'ARRAY'"""
+)
+
+# DuckDB reference: one row per play with its position, event id and type key.
+FLATTEN_PLAYS_SQL = _docs_sql(
+    """unused AS (SELECT 1)
+SELECT s.game_id, CAST(p.key AS BIGINT) AS play_index,
+       TRY_CAST(TRY_CAST(json_extract_string(p.value, '$.eventId') AS DECIMAL(38,0)) AS BIGINT) AS event_id,
+       json_extract_string(p.value, '$.typeDescKey') AS type_desc_key
+FROM staged_documents s, json_each(s.payload, '$.plays') p
+WHERE json_type(s.payload, '$.plays') = 'ARRAY'"""
+)
+
+# DuckDB reference: each staged document's sorted root keys.
+DOCUMENT_ROOT_KEYS_SQL = _docs_sql(
+    "unused AS (SELECT 1)\nSELECT game_id, list_sort(list_distinct(json_keys(payload))) AS keys FROM staged_documents"
+)
+
+# DuckDB reference: profile of the staged documents' root keys.
+KEY_PROFILE_ROOT_SQL = _docs_sql(
+    """keys AS (SELECT list_sort(list_distinct(json_keys(payload))) AS k FROM staged_documents),
+numbered AS (SELECT unnest(k) AS key, generate_subscripts(k, 1) - 1 AS pos FROM keys)
+SELECT key, min(pos)::BIGINT AS min_index, max(pos)::BIGINT AS max_index
+FROM numbered GROUP BY key ORDER BY min_index, max_index DESC, key"""
+)
+
+# DuckDB reference: requested ids that never returned a valid document.
+STUCK_FETCHES_SQL = """WITH attempts AS (SELECT DISTINCT fetch_id, requested_game_id, retrieve_dtm, http_status FROM pbp_fetches),
+good AS (
+    SELECT DISTINCT TRY_CAST(TRY_CAST(json_extract_string(payload, '$.id') AS DECIMAL(38,0)) AS BIGINT) AS id
+    FROM pbp_fetches
+    WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+)
+SELECT requested_game_id, count(*)::BIGINT AS attempts,
+       min(retrieve_dtm) AS first_attempt_dtm, max(retrieve_dtm) AS last_attempt_dtm,
+       arg_max(http_status, (retrieve_dtm, fetch_id)) AS last_status
+FROM attempts
+WHERE requested_game_id NOT IN (SELECT id FROM good WHERE id IS NOT NULL)
+GROUP BY requested_game_id"""
