@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinklake.plans import facts, scoring
+from rinklake.plans.columns import DOC_ROOT_FIELDS, PLAY_FIELDS
 from rinklake.sources.documents import staged_documents
 from rinklake.sources.tables import materialize, read_table, workspace
 
@@ -48,8 +49,15 @@ def rebuild_fact_tables(spark: SparkSession, root: str, now=None) -> DataFrame:
     return counts
 
 
+def scoring_fields_of(spark: SparkSession, root: str) -> DataFrame:
+    """Only the play fields the scoring analyses read, parsed from the staged documents."""
+    fields = [f for f in PLAY_FIELDS if f.name in scoring.SCORING_PLAY_COLUMNS]
+    docs = facts.parse_documents(_staged(spark, root), DOC_ROOT_FIELDS[:1], fields, [])
+    return facts.shred_plays(docs, play_fields=fields, root_fields=[])
+
+
 def scoring_plays(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.scoring_plays(plays_of(spark, root), read_table(spark, root, "game_store"))
+    return scoring.scoring_plays(scoring_fields_of(spark, root), read_table(spark, root, "game_store"))
 
 
 def score_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +70,7 @@ def first_to_n_win_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.score_anomalies(plays_of(spark, root))
+    return scoring.score_anomalies(scoring_fields_of(spark, root))
 
 
 def first_to_n_end_to_end(spark: SparkSession, root: str, now=None) -> DataFrame:

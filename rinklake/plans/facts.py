@@ -24,35 +24,52 @@ from rinklake.plans.columns import (
 )
 
 
-def document_schema() -> StructType:
-    """All-text schema of the document parts the fact tables read."""
-    root = struct_schema(DOC_ROOT_FIELDS)
-    return StructType(
-        list(root.fields)
-        + [
-            StructField("plays", ArrayType(struct_schema(PLAY_FIELDS))),
-            StructField("rosterSpots", ArrayType(struct_schema(ROSTER_FIELDS))),
-        ]
-    )
+def document_schema(root_fields=DOC_ROOT_FIELDS, play_fields=PLAY_FIELDS, roster_fields=ROSTER_FIELDS) -> StructType:
+    """All-text schema of the document parts to read.
+
+    Only the listed paths are in the schema, so the parser skips everything
+    else in the document without building it.
+    """
+    parts = list(struct_schema(root_fields).fields)
+    if play_fields:
+        parts.append(StructField("plays", ArrayType(struct_schema(play_fields))))
+    if roster_fields:
+        parts.append(StructField("rosterSpots", ArrayType(struct_schema(roster_fields))))
+    return StructType(parts)
 
 
-def parse_documents(staged: DataFrame) -> DataFrame:
+def parse_documents(
+    staged: DataFrame, root_fields=DOC_ROOT_FIELDS, play_fields=PLAY_FIELDS, roster_fields=ROSTER_FIELDS
+) -> DataFrame:
     """Staged documents with their body parsed into ``doc`` (body dropped)."""
+    schema = document_schema(root_fields, play_fields, roster_fields)
     return staged.select(
         "game_id",
         "fetch_id",
         "retrieve_dtm",
-        F.from_json(F.col("payload"), document_schema()).alias("doc"),
+        F.from_json(F.col("payload"), schema).alias("doc"),
     )
 
 
+def elements_of(array) -> list:
+    """Generator output for one row per array element, as ``(pos, value)``.
+
+    ``posexplode_outer`` plus a filter on the position keeps exactly the
+    elements (empty and missing arrays give nothing, a JSON null element
+    still gives a row), and unlike ``explode`` it does not make the
+    optimizer add a ``size(array) > 0`` filter that would evaluate the
+    document parse a second time.
+    """
+    return F.posexplode_outer(array).alias("_pos", "_elem")
+
+
 def _now(now) -> Column:
     if now is None:
         return F.localtimestamp()
     return F.lit(now).cast("timestamp_ntz")
 
 
-def shred_plays(docs: DataFrame, now=None, keep: list[str] | None = None) -> DataFrame:
+def shred_plays(docs: DataFrame, now=None, keep: list[str] | None = None, play_fields=PLAY_FIELDS, root_fields=None) -> DataFrame:
     """One typed row per element of each document's ``plays`` array.
 
     ``period_num``, ``ot_periods`` and ``period_type`` come from the
@@ -62,18 +79,20 @@ def shred_plays(docs: DataFrame, now=None, keep: list[str] | None = None) -> Dat
     carry onto every play row.
     """
     keep = keep or []
-    root = typed_columns(F.col("doc"), DOC_ROOT_FIELDS[1:])
+    root_fields = DOC_ROOT_FIELDS[1:] if root_fields is None else root_fields
+    root = typed_columns(F.col("doc"), root_fields)
     exploded = docs.select(
-        "game_id", *root, "retrieve_dtm", *keep, F.explode("doc.plays").alias("play")
-    )
+        "game_id", *root, "retrieve_dtm", *keep, elements_of(F.col("doc.plays"))
+    ).where(F.col("_pos").isNotNull())
+    columns = ["game_id", *[f.name for f in root_fields], *[f.name for f in play_fields], "create_dtm", "update_dtm"]
     return exploded.select(
         "game_id",
-        *[f.name for f in DOC_ROOT_FIELDS[1:]],
-        *typed_columns(F.col("play"), PLAY_FIELDS),
+        *[f.name for f in root_fields],
+        *typed_columns(F.col("_elem"), play_fields),
         F.col("retrieve_dtm").alias("create_dtm"),
         _now(now).alias("update_dtm"),
         *keep,
-    ).select(*PLAY_COLUMNS, *keep)
+    ).select(*[c for c in PLAY_COLUMNS if c in columns], *keep)
 
 
 def shred_roster(docs: DataFrame, now=None) -> DataFrame:
@@ -81,10 +100,12 @@ def shred_roster(docs: DataFrame, now=None) -> DataFrame:
 
     First and last names come from their ``default`` entry only.
     """
-    exploded = docs.select("game_id", "retrieve_dtm", F.explode("doc.rosterSpots").alias("spot"))
+    exploded = docs.select("game_id", "retrieve_dtm", elements_of(F.col("doc.rosterSpots"))).where(
+        F.col("_pos").isNotNull()
+    )
     return exploded.select(
         "game_id",
-        *typed_columns(F.col("spot"), ROSTER_FIELDS),
+        *typed_columns(F.col("_elem"), ROSTER_FIELDS),
         F.col("retrieve_dtm").alias("create_dtm"),
         _now(now).alias("update_dtm"),
     ).select(*ROSTER_COLUMNS)
