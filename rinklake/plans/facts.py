@@ -123,3 +123,25 @@ def array_lengths(staged: DataFrame) -> DataFrame:
         F.coalesce(F.json_array_length("p.plays"), F.lit(0)).cast("bigint").alias("plays"),
         F.coalesce(F.json_array_length("p.rosterSpots"), F.lit(0)).cast("bigint").alias("roster_spots"),
     )
+
+
+def _fact_sql(array: str, root_fields, element_fields, order: list[str]) -> str:
+    from rinklake.functions.spec import duck_columns
+    from rinklake.sources.documents import STAGED_DOCUMENTS_SQL
+
+    root = duck_columns("s.payload", root_fields)
+    elem = duck_columns("e.value", element_fields)
+    select = ",\n           ".join(x for x in [root, elem] if x)
+    return f"""WITH {STAGED_DOCUMENTS_SQL}
+SELECT s.game_id,
+           {select},
+           s.retrieve_dtm AS create_dtm
+FROM staged_documents s, json_each(s.payload, '$.{array}') e
+WHERE json_type(s.payload, '$.{array}') = 'ARRAY'"""
+
+
+# DuckDB reference: play fact rows without the rebuild time.
+PLAY_FACT_SQL = _fact_sql("plays", DOC_ROOT_FIELDS[1:], PLAY_FIELDS, PLAY_COLUMNS)
+
+# DuckDB reference: roster rows without the rebuild time.
+GAME_ROSTER_SQL = _fact_sql("rosterSpots", [], ROSTER_FIELDS, ROSTER_COLUMNS)

@@ -18,3 +18,20 @@ def teams_reload(team_feed: DataFrame) -> DataFrame:
         F.col("retrieve_dtm").alias("create_dtm"),
         F.col("retrieve_dtm").alias("update_dtm"),
     ).select(*TEAM_COLUMNS)
+
+
+def _teams_sql() -> str:
+    from rinklake.functions.spec import duck_columns
+
+    return f"""WITH usable AS (
+    SELECT * FROM team_feed
+    WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.data') = 'ARRAY'
+)
+SELECT {duck_columns("e.value", TEAM_FIELDS)},
+       u.retrieve_dtm AS create_dtm, u.retrieve_dtm AS update_dtm
+FROM usable u, json_each(u.payload, '$.data') e
+WHERE e.type = 'OBJECT'"""
+
+
+# DuckDB reference: every team element of every usable response.
+TEAMS_RELOAD_SQL = _teams_sql()
