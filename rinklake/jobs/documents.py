@@ -9,13 +9,13 @@ from rinklake.operators.backlog import batch_keys, url_for
 from rinklake.plans import documents as docs
 from rinklake.sources.documents import classify_fetches, staged_documents
 from rinklake.sources.landing import land_once
-from rinklake.sources.tables import read_table, workspace
+from rinklake.sources.tables import read_spread, read_table, workspace
 
 DEFAULT_URL_TEMPLATE = "https://api-web.nhle.com/v1/gamecenter/{id}/play-by-play"
 
 
 def _fetches(spark, root):
-    return read_table(spark, root, "pbp_fetches")
+    return read_spread(spark, root, "pbp_fetches")
 
 
 def _store(spark, root):

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from rinklake.plans import facts, scoring
 from rinklake.plans.columns import DOC_ROOT_FIELDS, PLAY_FIELDS
 from rinklake.sources.documents import staged_documents
-from rinklake.sources.tables import materialize, read_table, workspace
+from rinklake.sources.tables import read_spread, materialize, read_table, workspace
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
-    return staged_documents(read_table(spark, root, "pbp_fetches"))
+    return staged_documents(read_spread(spark, root, "pbp_fetches"))
 
 
 def plays_of(spark: SparkSession, root: str, now=None) -> DataFrame:
