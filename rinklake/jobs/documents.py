@@ -11,6 +11,7 @@ from rinklake.sources.documents import classify_fetches, staged_documents
 from rinklake.sources.landing import land_once
 from rinklake.sources.tables import read_spread, read_table, workspace
 
+# Public play-by-play endpoint the staged documents come from; {id} is the game id.
 DEFAULT_URL_TEMPLATE = "https://api-web.nhle.com/v1/gamecenter/{id}/play-by-play"
 
 
