@@ -35,3 +35,24 @@ WHERE e.type = 'OBJECT'"""
 
 # DuckDB reference: every team element of every usable response.
 TEAMS_RELOAD_SQL = _teams_sql()
+
+
+def name_history(teams: DataFrame) -> DataFrame:
+    """One row per team id and exact name, with the first and last retrieval that carried it.
+
+    Names are compared exactly, so a rename, a changed accent or stray
+    whitespace each show up as their own row.  The aggregate has a map-side
+    partial step, so repeated snapshots cost one row per task and name.
+    """
+    return teams.groupBy("team_id", "team_name").agg(
+        F.min("create_dtm").alias("first_seen_dtm"),
+        F.max("create_dtm").alias("last_seen_dtm"),
+        F.count(F.lit(1)).cast("bigint").alias("elements"),
+    )
+
+
+# DuckDB reference: team names with the first and last retrieval carrying them.
+TEAM_NAME_HISTORY_SQL = f"""WITH teams AS ({TEAMS_RELOAD_SQL})
+SELECT team_id, team_name, min(create_dtm) AS first_seen_dtm, max(create_dtm) AS last_seen_dtm,
+       count(*)::BIGINT AS elements
+FROM teams GROUP BY team_id, team_name"""
