@@ -6,8 +6,8 @@ log-odds and every word takes a small toll, so a toxic passage is a segment
 of maximal sum.  One linear scan finds them all.
 
 In long texts high sums arise by chance.  By extreme-value theory the chance
-that some segment of n ordinary words reaches a sum s falls as n exp(-rate s),
-so ``rate s - log n`` compares texts of all lengths.  A logistic curve of it,
+that some segment of n ordinary words reaches a sum s falls as k n exp(-rate s),
+so ``rate s - log(k n)`` compares texts of all lengths.  A logistic curve of it,
 of the total over all significant passages and of their number gives the
 probability that the text is toxic.
 """
@@ -28,6 +28,9 @@ from rinklake.sources.tables import read_table
 
 TOLL = 0.5
 
+#: Share of a text's words at which a chance segment can start anew; extreme-value theory puts it near a tenth.
+STARTS = 0.1
+
 #: A word is also known by its first bytes, as many as given here, so that all forms of a stem count together.
 STEMS = (4, 5, 6)
 STEM_MARK, NO_MARK = np.uint64(0xA5A5A5A5A5A5A5A5), np.uint64(0)
@@ -84,7 +87,7 @@ class ToxicityModel:
 
 
 def class_counts(sample: DataFrame) -> DataFrame:
-    """For each word, in how many toxic and other texts it occurs, as (word, toxic, other).
+    """For each word and half of the sample, in how many toxic and other texts it occurs, as (half, word, toxic, other).
 
     Texts are counted rather than occurrences, since one text may repeat a word
     a thousand times.
@@ -93,32 +96,39 @@ def class_counts(sample: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
+            half = batch.column(2).to_numpy(zero_copy_only=False)
             for w in word_blocks(batch.column(0), NON_LETTER, lower=True):
                 text, hashes = np.tile(w.text_of_word(), 1 + len(STEMS)), np.concatenate(forms(w))
                 _, one = np.unique(mix(hashes + text.astype(np.uint64)), return_index=True)
-                words, place = np.unique(hashes[one], return_inverse=True)
-                marked = toxic[w.lo + text[one]]
-                counts = [pa.array(np.bincount(place[m], minlength=len(words))) for m in (marked, ~marked)]
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *counts], ["word", "toxic", "other"])
+                for k in (0, 1):
+                    own = one[half[w.lo + text[one]] == k]
+                    words, place = np.unique(hashes[own], return_inverse=True)
+                    marked = toxic[w.lo + text[own]]
+                    counts = [np.bincount(place[m], minlength=len(words)) for m in (marked, ~marked)]
+                    columns = [np.full(len(words), k, dtype=np.int32), words.view(np.int64), *counts]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["half", "word", "toxic", "other"])
 
-    counted = sample.select("text", "label").mapInArrow(count, "word long, toxic long, other long")
-    return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    counted = sample.select("text", "label", "half").mapInArrow(count, "half int, word long, toxic long, other long")
+    return counted.groupBy("half", "word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
-def marking_words(counts: DataFrame, prior: float, significance: float, most: int) -> DataFrame:
-    """Words whose log-odds between the classes, each with a Dirichlet prior, lie clearly above zero.
+def marking_words(counts: DataFrame, prior: float, caution: float, most: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Words that are surely more frequent in toxic texts, by their log-odds under Dirichlet priors.
 
-    The prior adds ``prior`` texts to each word's count in each class.
-    ``significance`` is the least number of standard deviations above zero.
+    The prior adds ``prior`` texts to each word's count in each class.  A word
+    counts with a cautious estimate, ``caution`` standard deviations below its
+    log-odds, so that words seen in few texts weigh little.  Returns the words'
+    hashes in order, their estimates, and the decay rate of chance sums.
     """
-    toxic, other = counts.agg(F.sum(F.col("toxic") + prior), F.sum(F.col("other") + prior)).first()
-    toxic, other = F.lit(toxic or 1.0), F.lit(other or 1.0)
-    c = counts.withColumn("a", F.col("toxic") + prior).withColumn("b", F.col("other") + prior)
-    odds = F.log(F.col("a") / (toxic - F.col("a"))) - F.log(
-        F.col("b") / (other - F.col("b"))
-    )
-    c = c.select("word", (F.col("other") / other).alias("share"), odds.alias("gain"), (odds / F.sqrt(1 / F.col("a") + 1 / F.col("b"))).alias("z"))
-    return c.where((F.col("z") >= significance) & (F.col("gain") > TOLL)).orderBy(F.desc("z"), "word").limit(most)
+    words = counts.groupBy("word").agg(*((F.sum(k) + prior).alias(k) for k in ("toxic", "other")))
+    toxic, other = (x or 1.0 for x in words.agg(F.sum("toxic"), F.sum("other")).first())
+    odds = F.log(F.col("toxic") / (toxic - F.col("toxic"))) - F.log(F.col("other") / (other - F.col("other")))
+    gain = odds - caution * F.sqrt(1 / F.col("toxic") + 1 / F.col("other"))
+    found = words.select("word", gain.alias("gain"), (F.col("other") / other).alias("share")).where(F.col("gain") > 2 * TOLL)
+    found = found.orderBy(F.desc("gain"), "word").limit(most).toPandas()
+    hashes, gains = found["word"].to_numpy(dtype=np.int64).view(np.uint64), found["gain"].to_numpy(dtype=float)
+    order = np.argsort(hashes)
+    return hashes[order], gains[order], chance_rate(gains, found["share"].to_numpy(dtype=float))
 
 
 def chance_rate(gains: np.ndarray, shares: np.ndarray) -> float:
@@ -132,7 +142,7 @@ def chance_rate(gains: np.ndarray, shares: np.ndarray) -> float:
 
 
 def scanner(words: np.ndarray, gains: np.ndarray, rate: float) -> Callable[[pa.Array], list[list[Passage]]]:
-    """Function that gives each text's significant passages with their strength, ``rate`` x sum - log(words)."""
+    """Function that gives each text's significant passages with their strength, ``rate`` x sum - log(chances)."""
 
     maybe = np.zeros(int(MASK) + 1, dtype=bool)
     maybe[words & MASK] = True
@@ -150,7 +160,7 @@ def scanner(words: np.ndarray, gains: np.ndarray, rate: float) -> Callable[[pa.A
             for i in np.flatnonzero(np.diff(bounds)):
                 a, b = bounds[i], bounds[i + 1]
                 found = segments((hit[a:b] - w.first[i]).tolist(), value[a:b].tolist(), TOLL)
-                strong = [(start, end, rate * total - float(np.log(w.counts[i]))) for start, end, total in found]
+                strong = [(start, end, rate * total - float(np.log(STARTS * w.counts[i]))) for start, end, total in found]
                 out[w.lo + i] = [p for p in strong if p[2] > 0]
         return out
 
@@ -168,30 +178,32 @@ def fit(
     labels: DataFrame,
     sample: int = 16_000,
     prior: float = 0.5,
-    significance: float = 4.0,
+    caution: float = 1.6,
     most: int = 50_000,
 ) -> ToxicityModel:
     """Learn from about ``sample`` labelled documents: ``labels`` has (doc_id, toxic 0 or 1).
 
-    One half gives at most ``most`` marking words, the other half the curve.
+    The model has at most ``most`` marking words.  For the curve, each half of
+    the sample is scanned with words learned from the other half alone, since
+    a text would always show the words it has itself contributed.
     """
-    chosen = stored(labelled_sample(documents, labels, "toxic", sample).dropDuplicates(["text"]), "toxicity-sample")
-    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 0
-    counts = stored(class_counts(chosen.where(half)), "toxicity-words")
-    found = marking_words(counts, prior, significance, most).toPandas().sort_values("word")
-    words, gains = found["word"].to_numpy(dtype=np.int64).view(np.uint64), found["gain"].to_numpy(dtype=float)
-    order = np.argsort(words)
-    words, gains = words[order], gains[order]
-    rate = chance_rate(gains, found["share"].to_numpy(dtype=float)[order])
-    scan = scanner(words, gains, rate)
-
-    @F.arrow_udf("array<double>")
-    def inputs(text: pa.Array) -> pa.Array:
-        return pa.array(list(curve_inputs(scan(text))), type=pa.list_(pa.float64()))
-
-    rows = chosen.where(~half).select(inputs("text").alias("x"), "label").toPandas()
-    x = np.array(rows["x"].tolist(), dtype=float).reshape(-1, 3)
-    return ToxicityModel(words, gains, rate, fit_logistic(x, rows["label"].to_numpy(dtype=float)))
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).cast("int")
+    chosen = labelled_sample(documents, labels, "toxic", sample).dropDuplicates(["text"]).withColumn("half", half)
+    chosen = stored(chosen, "toxicity-sample")
+    counts = stored(class_counts(chosen), "toxicity-words")
+    x, y = [], []
+    for k in (0, 1):
+        scan = scanner(*marking_words(counts.where(F.col("half") == 1 - k), prior, caution, most))
+
+        @F.arrow_udf("array<double>")
+        def inputs(text: pa.Array) -> pa.Array:
+            return pa.array(list(curve_inputs(scan(text))), type=pa.list_(pa.float64()))
+
+        rows = chosen.where(F.col("half") == k).select(inputs("text").alias("x"), "label").toPandas()
+        x.append(np.array(rows["x"].tolist(), dtype=float).reshape(-1, 3))
+        y.append(rows["label"].to_numpy(dtype=float))
+    weights = fit_logistic(np.concatenate(x), np.concatenate(y))
+    return ToxicityModel(*marking_words(counts, prior, caution, most), weights)
 
 
 def toxicity(model: ToxicityModel) -> Column:
