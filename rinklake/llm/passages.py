@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ def pack(size: int):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             shared = batch.column(2)
-            owner = np.repeat(np.arange(len(ids)), pa.compute.list_value_length(shared).to_numpy())
+            owner = np.repeat(np.arange(len(ids)), pc.list_value_length(shared).to_numpy())
             values = shared.flatten().to_numpy().view(np.uint64)
             wanted = np.sort(mix(values + owner.astype(np.uint64)))
             for w in word_blocks(batch.column(1)):
@@ -134,9 +135,9 @@ def sort_buckets(size: int):
     """Finds repeated windows in buckets that arrive in order; passes on what was reported before."""
 
     def settle(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        reported = pa.compute.is_null(table["packed"])
+        reported = pc.is_null(table["packed"])
         yield from table.filter(reported).to_batches()
-        table = table.filter(pa.compute.invert(reported)).combine_chunks()
+        table = table.filter(pc.invert(reported)).combine_chunks()
         if not len(table):
             return
         bucket, ids, begin = (table[c].to_numpy() for c in ("bucket", "doc_id", "start"))
