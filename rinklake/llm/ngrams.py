@@ -8,8 +8,8 @@ a given percentage.  The links are found in three steps, each on fewer rows:
    each.  That joins large groups of near copies without forming their pairs.
 3. All links left between different groups are found by prefix filtering.  With
    n-grams ordered from rare to frequent, two similar sets share one among
-   their first few.  Candidates that pass the length and positional filters are
-   compared once, by a suffix filter and then in full.
+   their first few.  Candidates that pass the length, positional and suffix
+   filters are compared once in full.
 
 The order of n-grams uses counts over all documents in a table of fixed size.
 Any order gives the same links; a better one gives fewer candidates.
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from rinklake.llm.components import components, likely_in
 from rinklake.llm.samples import stored
-from rinklake.llm.text import Runs, Words, mix, word_blocks
+from rinklake.llm.text import Runs, Words, mix, text_bytes, word_blocks
 from rinklake.sources.tables import read_table
 
-BUCKETS = 1 << 17
+BUCKETS = 1 << 20
+CHUNK = 1 << 12
+PARTS = 256
 HASHES = 8
 BANDS = 4
 SEEDS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, dtype=np.uint64)
@@ -52,21 +54,29 @@ def ngram_sets(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(n: int) -> Column:
-    """Function of a text column: set size, a 128-bit digest of the set, and its min-hashes."""
+    """Function of a text column: set size, a 128-bit digest of the set, its min-hashes, and how many n-grams fall into each part.
 
-    @F.arrow_udf("struct<n: long, x: long, y: long, least: array<long>>")
+    The parts split all possible hashes evenly.  They are left null for a set
+    with more n-grams in one part than a byte can count.
+    """
+
+    @F.arrow_udf("struct<n: long, x: long, y: long, least: array<long>, parts: binary>")
     def sign(text: pa.Array) -> pa.Array:
         sizes, digest, least = np.zeros(len(text), np.int64), np.zeros((2, len(text)), np.uint64), np.zeros((len(text), HASHES), np.uint64)
+        parts: list[bytes | None] = []
         for w in word_blocks(text, lower=True):
             grams, first = ngram_sets(w, n)
             some = np.flatnonzero(np.diff(first))
             sizes[w.lo : w.hi] = np.diff(first)
+            place = np.repeat(np.arange(w.hi - w.lo), np.diff(first)) * PARTS + (grams >> np.uint64(56)).astype(np.int64)
+            counts = np.bincount(place, minlength=PARTS * (w.hi - w.lo)).reshape(-1, PARTS)
+            parts += [c.astype(np.uint8).tobytes() if c.max() < 256 else None for c in counts]
             for k in (0, 1) if len(some) else ():
                 digest[k, w.lo + some] = np.add.reduceat(mix(grams + SEEDS[k]), first[some])
             for k in range(HASHES) if len(some) else ():
                 least[w.lo + some, k] = np.minimum.reduceat(mix(grams ^ SEEDS[k]), first[some])
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * HASHES), pa.array(least.view(np.int64).ravel()))
-        return pa.StructArray.from_arrays([pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest), lists], ["n", "x", "y", "least"])
+        return pa.StructArray.from_arrays([pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest), lists, pa.array(parts, type=pa.binary())], ["n", "x", "y", "least", "parts"])
 
     return sign
 
@@ -79,13 +89,17 @@ def frequencies(texts: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             for w in word_blocks(batch.column(0), lower=True):
                 total += np.bincount((ngram_sets(w, n)[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["bucket", "n"])
+        counts = [c.tobytes() for c in total.reshape(-1, CHUNK)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts, type=pa.binary())], ["chunk", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), dtype=np.int64) for c in table["counts"])
+        return pa.table({"chunk": table["chunk"][:1], "counts": pa.array([total.tobytes()], type=pa.binary())})
 
-    rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(BUCKETS, dtype=np.int64)
-    out[rows["bucket"]] = rows["n"]
-    return out
+    kind = "chunk long, counts binary"
+    rows = texts.select("text").mapInArrow(count, kind).groupBy("chunk").applyInArrow(add, kind).orderBy("chunk").collect()
+    out = np.frombuffer(b"".join(r.counts for r in rows), dtype=np.int64)
+    return np.minimum(out, (1 << 31) - 1).astype(np.int32) if len(out) else np.zeros(BUCKETS, dtype=np.int32)
 
 
 def prefixes(n: int, percent: int, frequency: np.ndarray) -> Column:
@@ -98,7 +112,7 @@ def prefixes(n: int, percent: int, frequency: np.ndarray) -> Column:
             grams, first = ngram_sets(w, n)
             size = np.diff(first)
             doc = np.repeat(np.arange(len(size)), size)
-            order = np.lexsort((grams, frequency[(grams % np.uint64(BUCKETS)).astype(np.int64)], doc))
+            order = np.argsort((doc << 32) + frequency[(grams % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
             keep = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
             rank = np.arange(len(doc)) - first[:-1][doc]
             parts.append(grams[order][rank < keep[doc]])
@@ -109,6 +123,21 @@ def prefixes(n: int, percent: int, frequency: np.ndarray) -> Column:
     return prefix
 
 
+def may_be_similar(percent: int) -> Column:
+    """Suffix filter: two sets share at most, in each part of the hashes, what the set with fewer there has."""
+
+    @F.arrow_udf("boolean")
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        out = np.ones(len(a), dtype=bool)
+        both = np.flatnonzero(a.is_valid().to_numpy(zero_copy_only=False) & b.is_valid().to_numpy(zero_copy_only=False))
+        x, y = (text_bytes(side.take(pa.array(both)))[0].reshape(-1, PARTS) for side in (a, b))
+        most = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+        out[both] = most * (100 + percent) >= percent * (x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64))
+        return pa.array(out)
+
+    return compare
+
+
 def similar(n: int, percent: int) -> Column:
     """Function of two text columns: whether their sets are similar enough."""
 
@@ -122,23 +151,20 @@ def similar(n: int, percent: int) -> Column:
                 size = np.concatenate([np.diff(first) for _, first in sets])
                 sides.append((np.concatenate([grams for grams, _ in sets]), np.repeat(np.arange(len(size)), size), size))
             (grams_a, pair_a, size_a), (grams_b, pair_b, size_b) = sides
-            # Suffix filter: sets cut at fixed hashes share no more in each part than the smaller part holds.
-            parts = [np.bincount(pair * 16 + (grams >> np.uint64(60)).astype(np.int64), minlength=16 * len(size_a)) for grams, pair, _ in sides]
-            most = np.minimum(*parts).reshape(-1, 16).sum(axis=1)
-            maybe = most * (100 + percent) >= percent * (size_a + size_b)
             keys_a, keys_b = (mix(g + p.astype(np.uint64)) for g, p in ((grams_a, pair_a), (grams_b, pair_b)))
-            keys_a, pair_a = keys_a[maybe[pair_a]], pair_a[maybe[pair_a]]
-            common = np.isin(keys_a, keys_b[maybe[pair_b]])
+            common = np.isin(keys_a, keys_b)
             shared = np.bincount(pair_a[common], minlength=len(size_a))
-            out[k : k + 256] = maybe & (shared > 0) & (100 * shared >= percent * (size_a + size_b - shared))
+            out[k : k + 256] = (shared > 0) & (100 * shared >= percent * (size_a + size_b - shared))
         return pa.array(out)
 
     return compare
 
 
-def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are similar."""
-    pairs = stored(pairs.select("a", "b").distinct(), "pairs")
+def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are similar; ``classes`` has the documents' ``parts``."""
+    parts = classes.select("doc_id", "parts")
+    pairs = pairs.select("a", "b").distinct().join(parts.toDF("a", "parts_a"), "a").join(parts.toDF("b", "parts_b"), "b")
+    pairs = stored(pairs.where(may_be_similar(percent)("parts_a", "parts_b")).select("a", "b"), "pairs")
     ids = pairs.select("a").union(pairs.select("b")).distinct()
     needed = texts.where(likely_in(ids)("doc_id")).select("doc_id", "text")
     both = pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
@@ -184,15 +210,15 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     signed = stored(texts.select("doc_id", signatures(n)("text").alias("s")).select("doc_id", "s.*"), "signatures")
     classes = signed.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("class"))
-    members = signed.join(classes, ["n", "x", "y"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class"), "least")
+    members = signed.join(classes, ["n", "x", "y"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class"), "least", "parts")
     members = stored(members, "members")
-    own = members.where("n > 0 and doc_id = class").dropDuplicates(["doc_id"])
-    near = components(verified(leader_pairs(own, percent), texts, n, percent))
+    own = stored(members.where("n > 0 and doc_id = class").dropDuplicates(["doc_id"]), "own")
+    near = components(verified(leader_pairs(own, percent), own, texts, n, percent))
     parts = own.join(near.toDF("doc_id", "part"), "doc_id", "left").select("doc_id", "n", F.coalesce("part", "doc_id").alias("part"))
     parts = stored(parts, "parts")
     grams = texts.where(likely_in(parts.select("doc_id"))("doc_id"))
     grams = grams.select("doc_id", prefixes(n, percent, frequencies(texts, n))("text").alias("grams"))
-    links = verified(prefix_pairs(parts.join(grams, "doc_id"), percent), texts, n, percent)
+    links = verified(prefix_pairs(parts.join(grams, "doc_id"), percent), own, texts, n, percent)
     ends = links.join(parts.select(F.col("doc_id").alias("a"), F.col("part").alias("x")), "a")
     ends = ends.join(parts.select(F.col("doc_id").alias("b"), F.col("part").alias("y")), "b")
     whole = components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
