@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from rinklake.llm.components import components, likely_in
 from rinklake.llm.samples import stored
-from rinklake.llm.text import Runs, Words, mix, text_bytes, word_blocks
+from rinklake.llm.text import SPACES, Runs, Words, mix, text_bytes, word_blocks
 from rinklake.sources.tables import read_table
 
 BUCKETS = 1 << 20
@@ -81,13 +81,13 @@ def signatures(n: int) -> Column:
     return sign
 
 
-def frequencies(texts: DataFrame, n: int) -> np.ndarray:
-    """How many n-grams of all texts fall into each of a fixed number of buckets."""
+def frequencies(texts: DataFrame, n: int, breaks: np.ndarray = SPACES) -> np.ndarray:
+    """How many texts' n-grams fall into each of a fixed number of buckets; a text counts once for each n-gram."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            for w in word_blocks(batch.column(0), lower=True):
+            for w in word_blocks(batch.column(0), breaks, lower=True):
                 total += np.bincount((ngram_sets(w, n)[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         counts = [c.tobytes() for c in total.reshape(-1, CHUNK)]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts, type=pa.binary())], ["chunk", "counts"])
