@@ -31,7 +31,6 @@ STEP = 8
 #: Words in a larger share of texts than this weigh next to nothing.
 COMMON = 0.05
 LEAST = 1e-3
-SCAN_BYTES = 1 << 20
 
 
 def weights(hashes: np.ndarray, frequency: np.ndarray, texts: int) -> np.ndarray:
@@ -185,7 +184,7 @@ def finder(known: Passages, frequency: np.ndarray, texts: int, cosine: float, mo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in word_blocks(batch.column(1), NON_WORD, lower=True, block_bytes=SCAN_BYTES):
+            for w in word_blocks(batch.column(1), NON_WORD, lower=True):
                 if found := list(scan(w)):
                     rows, items, shares, starts, ends = zip(*found)
                     ids = batch.column(0).slice(w.lo).take(pa.array(rows))

@@ -3,7 +3,7 @@
 The operators of this package read texts in Arrow batches.  Splitting and
 hashing all words of a batch at once with array arithmetic is many times
 faster than a Python loop over words, and its memory is bounded: texts are
-taken in blocks of a few megabytes, and a longer text forms a block alone.
+taken in blocks of about a megabyte, and a longer text forms a block alone.
 
 A word's hash depends only on its bytes, so tasks on any machine agree on it.
 """
@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 HASH_BYTES = 1 << 18
 
 #: ASCII white space: tab to carriage return, and space.
