@@ -138,6 +138,7 @@ def stretches(first: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray, np
 def finder(known: Passages, frequency: np.ndarray, texts: int, cosine: float, most: float, part: float):
     """Scans documents for the passages; see :func:`find_passages`."""
     steps = np.array([-(-len(w) // STEP) + 1 for w in known.words])
+    directions = (known.latent / known.norms[:, None]).T.astype(np.float32)
     words_at, answers_at = [places(w) for w in known.words], [places(a) for a in known.answers]
 
     def share(near: list[int], passage: int) -> float:
@@ -166,17 +167,17 @@ def finder(known: Passages, frequency: np.ndarray, texts: int, cosine: float, mo
         turn = np.arange(len(step)) - np.searchsorted(step, step)
         for k in range(STEP):  # a step's words one by one, so that no addition has a step twice
             latent[step[turn == k]] += known.space[at[inside[turn == k]]]
-        products = np.cumsum(latent @ known.latent.T, axis=0)
-        latent = np.cumsum(latent, axis=0, dtype=np.float64)
+        products = np.cumsum(latent @ directions, axis=0)
         for size in np.unique(steps):
             own = slice(*np.searchsorted(steps, [size, size + 1]))
             doc, start, end = stretches(first, size)
             scale = np.sqrt(energy[end] - energy[start]) + 1e-6
-            close = (products[end, own] - products[start, own]) / (scale[:, None] * known.norms[own])
-            row, column = np.nonzero(close >= cosine)
+            close = products[end, own] - products[start, own]
+            row, column = np.nonzero(close >= (cosine * scale)[:, None])
             # A repeated word counts more than its occurrences one by one; the latent vector shows by how much.
-            longer = np.linalg.norm(latent[end[row]] - latent[start[row]], axis=1) / scale[row]
-            still = close[row, column] >= cosine * np.maximum(longer, 1)
+            near, back = np.unique(row, return_inverse=True)
+            whole = sum(latent[np.minimum(start[near] + k + 1, end[near])] * (start[near] + k < end[near])[:, None] for k in range(size))
+            still = close[row, column] >= cosine * np.maximum(np.linalg.norm(whole, axis=1), scale[near])[back]
             for i, p in zip(row[still], column[still] + own.start):
                 a, b = begin[start[i]], min(begin[end[i] - 1] + STEP, w.first[doc[i] + 1])
                 if covered := share(w.hashes[a:b].tolist(), p):
