@@ -25,12 +25,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinklake.llm.components import components, likely_in
-from rinklake.llm.samples import stored
+from rinklake.llm.samples import stored, summed
 from rinklake.llm.text import SPACES, Runs, Words, mix, text_bytes, word_blocks
 from rinklake.sources.tables import read_table
 
 BUCKETS = 1 << 20
-CHUNK = 1 << 12
 PARTS = 256
 HASHES = 8
 BANDS = 4
@@ -84,22 +83,15 @@ def signatures(n: int) -> Column:
 def frequencies(texts: DataFrame, n: int, breaks: np.ndarray = SPACES) -> np.ndarray:
     """How many texts' n-grams fall into each of a fixed number of buckets; a text counts once for each n-gram."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for w in word_blocks(batch.column(0), breaks, lower=True):
                 total += np.bincount((ngram_sets(w, n)[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        counts = [c.tobytes() for c in total.reshape(-1, CHUNK)]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts, type=pa.binary())], ["chunk", "counts"])
+        return total
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), dtype=np.int64) for c in table["counts"])
-        return pa.table({"chunk": table["chunk"][:1], "counts": pa.array([total.tobytes()], type=pa.binary())})
-
-    kind = "chunk long, counts binary"
-    rows = texts.select("text").mapInArrow(count, kind).groupBy("chunk").applyInArrow(add, kind).orderBy("chunk").collect()
-    out = np.frombuffer(b"".join(r.counts for r in rows), dtype=np.int64)
-    return np.minimum(out, (1 << 31) - 1).astype(np.int32) if len(out) else np.zeros(BUCKETS, dtype=np.int32)
+    found = summed(texts.select("text"), count)
+    return np.minimum(found, (1 << 31) - 1).astype(np.int32) if len(found) else np.zeros(BUCKETS, dtype=np.int32)
 
 
 def prefixes(n: int, percent: int, frequency: np.ndarray) -> Column:

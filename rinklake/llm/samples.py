@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,27 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     return texts.join(F.broadcast(chosen), "doc_id")
 
 
+def summed(rows: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], np.ndarray], chunk: int = 4096) -> np.ndarray:
+    """Sum over all tasks of the array that ``total`` makes of a task's rows.
+
+    The arrays travel in chunks, each added up by a task of its own, so only
+    the sum reaches the session's process.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = total(batches).astype(np.float64)
+        parts = [values[k : k + chunk].tobytes() for k in range(0, len(values), chunk)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], ["chunk", "sums"])
+
+    def add(table: pa.Table) -> pa.Table:
+        whole = sum(np.frombuffer(c.as_py()) for c in table["sums"])
+        return pa.table({"chunk": table["chunk"][:1], "sums": pa.array([whole.tobytes()], pa.binary())})
+
+    kind = "chunk long, sums binary"
+    found = rows.mapInArrow(emit, kind).groupBy("chunk").applyInArrow(add, kind).orderBy("chunk").collect()
+    return np.frombuffer(b"".join(r.sums for r in found))
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50, ridge: float = 1e-3) -> np.ndarray:
     """Weights of a logistic regression with an intercept (last), by Newton's method."""
     x = np.column_stack([x, np.ones(len(x))])
