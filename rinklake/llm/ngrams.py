@@ -208,8 +208,7 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     near = components(verified(leader_pairs(own, percent), own, texts, n, percent))
     parts = own.join(near.toDF("doc_id", "part"), "doc_id", "left").select("doc_id", "n", F.coalesce("part", "doc_id").alias("part"))
     parts = stored(parts, "parts")
-    grams = texts.where(likely_in(parts.select("doc_id"))("doc_id"))
-    grams = grams.select("doc_id", prefixes(n, percent, frequencies(texts, n))("text").alias("grams"))
+    grams = texts.select("doc_id", prefixes(n, percent, frequencies(texts, n))("text").alias("grams"))
     links = verified(prefix_pairs(parts.join(grams, "doc_id"), percent), own, texts, n, percent)
     ends = links.join(parts.select(F.col("doc_id").alias("a"), F.col("part").alias("x")), "a")
     ends = ends.join(parts.select(F.col("doc_id").alias("b"), F.col("part").alias("y")), "b")
