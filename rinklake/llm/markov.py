@@ -61,6 +61,24 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``most`` of the most frequent words, as hashes in order, and their counts.
+
+    Words with about the same count are taken together or not at all, so a few
+    sums tell where to stop and no task sorts the words.
+    """
+    level = F.floor(16 * F.log2("n"))
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()
+    total = np.cumsum([r.words for r in levels])
+    kept = int(np.searchsorted(total, most, side="right"))
+    if not kept:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0)
+    top = counts.where(level >= levels[kept - 1].level).toArrow()
+    hashes, number = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(np.float64)
+    order = np.argsort(hashes)
+    return hashes[order], number[order]
+
+
 def symbols(w: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's symbols with its end, all in a row, and where each text's begin."""
     at = np.minimum(np.searchsorted(frequent, w.hashes), max(0, len(frequent) - 1))
@@ -188,10 +206,9 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     counts = stored(word_counts(training), "word-counts")
     words, kinds = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     ends = training.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(COUNTED).toPandas()
-    hashes, number = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64)
-    order = np.argsort(hashes)
-    rank, hashes, number = order, hashes[order], number[order]
+    hashes, number = frequent_words(counts, COUNTED)
+    rank = np.empty(len(hashes), dtype=np.int64)
+    rank[np.lexsort((hashes, -number))] = np.arange(len(hashes))
     frequent = hashes[rank < FREQUENT]
     chain = fit(training, frequent)
     # Of the words without a chance of their own: tokens and kinds in training, and one kind for all that it lacks.
