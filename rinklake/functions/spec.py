@@ -59,10 +59,6 @@ def _to_struct(tree: dict) -> StructType:
     )
 
 
-def array_of(schema: StructType) -> ArrayType:
-    return ArrayType(schema)
-
-
 def typed_columns(parent: Column, fields: list[Field]) -> list[Column]:
     """Typed output columns read from a parsed all-text struct."""
     out = []

@@ -69,6 +69,7 @@ def games_replay_snapshots(spark: SparkSession, root: str, state_dir: str | None
         lambda t: games.snapshot_rows(pages.where(F.col("retrieve_dtm") == ntz_literal(t))),
         games.apply_snapshot,
         state_dir or workspace(spark, "games_replay", root),
+        _feed(spark, root),
     )
 
 

@@ -141,8 +141,9 @@ def document_root_keys(staged: DataFrame) -> DataFrame:
 
 def flatten_plays(staged: DataFrame) -> DataFrame:
     """One row per play with its 0-based position, event id and type key."""
-    plays = F.from_json(F.col("payload"), "plays array<struct<eventId:string,typeDescKey:string>>")
-    return staged.select("game_id", F.posexplode(plays.getField("plays")).alias("play_index", "p")).select(
+    plays = F.from_json(F.col("payload"), "plays array<string>")
+    found = staged.select("game_id", F.posexplode(plays.getField("plays")).alias("play_index", "p"))
+    return found.withColumn("p", F.from_json("p", "eventId string, typeDescKey string")).select(
         "game_id",
         F.col("play_index").cast("bigint").alias("play_index"),
         json_long(F.col("p.eventId")).alias("event_id"),

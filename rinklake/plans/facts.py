@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from rinklake.functions.json import ntz_literal
 from rinklake.functions.spec import struct_schema, typed_columns
 from rinklake.plans.columns import (
     DOC_ROOT_FIELDS,
@@ -28,13 +29,15 @@ def document_schema(root_fields=DOC_ROOT_FIELDS, play_fields=PLAY_FIELDS, roster
     """All-text schema of the document parts to read.
 
     Only the listed paths are in the schema, so the parser skips everything
-    else in the document without building it.
+    else in the document without building it.  The elements of ``plays`` and
+    ``rosterSpots`` stay JSON text, and are parsed one by one after the array
+    is exploded: an element of an unexpected shape costs only its own fields.
     """
     parts = list(struct_schema(root_fields).fields)
     if play_fields:
-        parts.append(StructField("plays", ArrayType(struct_schema(play_fields))))
+        parts.append(StructField("plays", ArrayType(StringType())))
     if roster_fields:
-        parts.append(StructField("rosterSpots", ArrayType(struct_schema(roster_fields))))
+        parts.append(StructField("rosterSpots", ArrayType(StringType())))
     return StructType(parts)
 
 
@@ -66,7 +69,7 @@ def elements_of(array) -> list:
 def _now(now) -> Column:
     if now is None:
         return F.localtimestamp()
-    return F.lit(now).cast("timestamp_ntz")
+    return ntz_literal(now)
 
 
 def shred_plays(docs: DataFrame, now=None, keep: list[str] | None = None, play_fields=PLAY_FIELDS, root_fields=None) -> DataFrame:
@@ -84,6 +87,7 @@ def shred_plays(docs: DataFrame, now=None, keep: list[str] | None = None, play_f
     exploded = docs.select(
         "game_id", *root, "retrieve_dtm", *keep, elements_of(F.col("doc.plays"))
     ).where(F.col("_pos").isNotNull())
+    exploded = exploded.withColumn("_elem", F.from_json("_elem", struct_schema(play_fields)))
     columns = ["game_id", *[f.name for f in root_fields], *[f.name for f in play_fields], "create_dtm", "update_dtm"]
     return exploded.select(
         "game_id",
@@ -103,6 +107,7 @@ def shred_roster(docs: DataFrame, now=None) -> DataFrame:
     exploded = docs.select("game_id", "retrieve_dtm", elements_of(F.col("doc.rosterSpots"))).where(
         F.col("_pos").isNotNull()
     )
+    exploded = exploded.withColumn("_elem", F.from_json("_elem", struct_schema(ROSTER_FIELDS)))
     return exploded.select(
         "game_id",
         *typed_columns(F.col("_elem"), ROSTER_FIELDS),
@@ -111,20 +116,6 @@ def shred_roster(docs: DataFrame, now=None) -> DataFrame:
     ).select(*ROSTER_COLUMNS)
 
 
-def array_lengths(staged: DataFrame) -> DataFrame:
-    """Per staged document, the element counts of ``plays`` and ``rosterSpots``.
-
-    Non-array or missing fields count 0.  ``json_array_length`` walks the
-    array without building its elements.
-    """
-    parts = F.from_json(F.col("payload"), "plays string, rosterSpots string")
-    return staged.select("game_id", parts.alias("p")).select(
-        "game_id",
-        F.coalesce(F.json_array_length("p.plays"), F.lit(0)).cast("bigint").alias("plays"),
-        F.coalesce(F.json_array_length("p.rosterSpots"), F.lit(0)).cast("bigint").alias("roster_spots"),
-    )
-
-
 def _fact_sql(array: str, root_fields, element_fields, order: list[str]) -> str:
     from rinklake.functions.spec import duck_columns
     from rinklake.sources.documents import STAGED_DOCUMENTS_SQL

@@ -9,11 +9,9 @@ score.  A side "scored first to N" when it scored and now leads; ties and
 unknown results never count as wins.
 
 Plan shape: the staged documents arrive hash-partitioned by ``game_id``
-(from the aggregate that chose them), the explode keeps that partitioning,
-so the join with the games table and the per-game window need no further
-shuffle of plays; only the (small) games side and the final per-N partial
-aggregates move.  A window partition is one game's scoring plays, bounded
-by one document.
+(from the aggregate that chose them).  The window shuffles scoring rows only,
+and the final aggregate one row per N and task.  A window partition is one
+game's scoring plays, bounded by one document.
 """
 
 from __future__ import annotations
@@ -92,10 +90,8 @@ def win_pct(won: str, total: str) -> F.Column:
     ``won * 10^6 / total`` rounded half up, so there is no binary drift and
     no double rounding; 2/3 gives 66.6667.
     """
-    w = F.col(won).cast("decimal(38,0)")
-    t = F.col(total).cast("decimal(38,0)")
-    scaled = F.floor((w * F.lit(2000000) + t) / (t * F.lit(2)))
-    return F.when(F.col(total) > 0, scaled.cast("double") / F.lit(10000.0))
+    scaled = F.expr(f"({won} * 2000000 + {total}) div (2 * {total})")
+    return F.when(F.col(total) > 0, scaled / F.lit(10000.0))
 
 
 def first_to_n(transitions: DataFrame) -> DataFrame:

@@ -8,13 +8,11 @@ object with an integer ``id``.  The *staged document* of a game id is its
 valid document with the earliest ``retrieve_dtm`` (ties to the smallest
 ``fetch_id``); once staged it is never replaced by a later fetch.
 
-Validity needs a parse of the whole body.  We read the body once with
-``from_json`` and a schema holding only ``id`` plus the corrupt-record
-column: the parser streams through the document, skipping everything else
-without building it.  Only bodies flagged as corrupt (malformed, or valid
-JSON whose shape differs from the schema) get a second check with
-``json_object_keys``, which is null exactly for bodies that are not JSON
-objects.
+Validity needs a parse of the whole body.  We read the body once, as the only
+element of an array, with a schema holding only ``id``: the parser streams
+through the document, skipping everything else without building it.  Spark's
+parser ignores text after a complete value; within an array such text makes
+the body unparsable, as it should.
 """
 
 from __future__ import annotations
@@ -25,8 +23,7 @@ from pyspark.sql import functions as F
 from rinklake.functions.json import json_long
 from rinklake.operators.firsts import first_per_key
 
-_ID_PROBE = "id string, _corrupt_record string"
-_PROBE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+_ID_PROBE = "array<struct<id: string>>"
 
 FETCH_COLUMNS = ["fetch_id", "requested_game_id", "retrieve_dtm", "http_status", "payload"]
 
@@ -34,14 +31,12 @@ FETCH_COLUMNS = ["fetch_id", "requested_game_id", "retrieve_dtm", "http_status",
 def probe_fetches(fetches: DataFrame) -> DataFrame:
     """Add ``is_object`` (body is a JSON object) and ``doc_id`` (its integer id) to fetch rows.
 
-    The probe is computed in one projection, so each body is parsed once
-    (plus the rare second check described in the module docstring).
+    The probe is computed in one projection, so each body is parsed once.
     """
-    probe = F.from_json(F.col("payload"), _ID_PROBE, _PROBE_OPTIONS)
-    probed = fetches.select("*", probe.alias("_probe"))
-    is_obj = F.col("_probe").isNotNull() & (
-        F.col("_probe._corrupt_record").isNull() | F.json_object_keys("payload").isNotNull()
-    )
+    probe = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), _ID_PROBE)
+    probed = fetches.select("*", probe.alias("_found")).select("*", F.get("_found", F.lit(0)).alias("_probe"))
+    closed = F.col("payload").rlike(r"\}\s*\z")
+    is_obj = closed & (F.size("_found") == 1) & F.col("_probe").isNotNull()
     return probed.select(
         *fetches.columns,
         F.coalesce(is_obj, F.lit(False)).alias("is_object"),

@@ -26,7 +26,9 @@ def parse_pages(pages: DataFrame, payload: str = "payload") -> DataFrame:
     ``usable`` is true exactly when the body is a JSON object with a
     ``data`` array; an empty array is usable.
     """
-    doc = F.try_parse_json(F.col(payload))
+    # Within an array, text after a complete value makes the body unparsable.
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    doc = F.when(alone, F.try_parse_json(F.col(payload)))
     return (
         pages.withColumn("doc", doc)
         .withColumn("data", data_array(F.col("doc")))

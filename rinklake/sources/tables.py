@@ -39,6 +39,8 @@ def checkpoint_base(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="rinklake-"))
     return sc.getCheckpointDir()
 
@@ -115,23 +117,3 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
-
-
-def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than there are task slots.
-
-    A table stored as a few large, highly compressed files gives only as many
-    scan tasks as it has row groups; spreading the rows lets the expensive
-    per-row parsing use every core.  On inputs with many files (the normal
-    case on a cluster) the scan already has more partitions than slots and
-    this is a no-op.
-    """
-    want = slots or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
-def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """``read_table`` followed by :func:`spread`."""
-    return spread(read_table(spark, root, name))

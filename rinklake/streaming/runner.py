@@ -14,10 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinklake.sources.tables import path_exists, table_path
+from rinklake.sources.tables import list_children, path_exists, table_path
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A streaming read of table ``name`` under ``root``.
 
     A table stored as one file is streamed by watching its folder with a
@@ -25,7 +25,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1)
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
     local = path.removeprefix("file:")
     if path.startswith(("/", "file:")) and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -46,10 +46,15 @@ def run_until_caught_up(
 
 
 def read_log(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of a batch-partitioned log (``batch=<id>`` folders), optionally only batches before ``before``."""
-    if not path_exists(spark, path):
+    """Rows of a batch-partitioned log (``batch=<id>`` folders), optionally only batches before ``before``.
+
+    A batch whose write was cut short is not part of the log; it is written
+    again when the stream restarts.
+    """
+    done = [f"{path}/{b}" for b in list_children(spark, path) if path_exists(spark, f"{path}/{b}/_SUCCESS")]
+    if not done:
         return None
-    log = spark.read.parquet(path)
+    log = spark.read.option("basePath", path).parquet(*done)
     if before is not None:
         log = log.where(log["batch"] < before)
     return log
