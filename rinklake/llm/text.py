@@ -10,6 +10,7 @@ A word's hash depends only on its bytes, so tasks on any machine agree on it.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+LIBRARY = ctypes.CDLL(None)
 BLOCK_BYTES = 1 << 20
 HASH_BYTES = 1 << 18
 
@@ -120,13 +122,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), offsets
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which allocators else keep while a worker waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(LIBRARY, "malloc_trim"):
+        LIBRARY.malloc_trim(0)
+
+
 def blocks(offsets: np.ndarray, block_bytes: int) -> Iterator[tuple[int, int]]:
-    """Ranges of values that together hold about ``block_bytes``."""
+    """Ranges of values that together hold about ``block_bytes``; after the last, freed memory is given back."""
     lo, n = 0, len(offsets) - 1
     while lo < n:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + block_bytes, side="right")) - 1)
         yield lo, min(hi, n)
         lo = hi
+    release_memory()
 
 
 def word_blocks(
