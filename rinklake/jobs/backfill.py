@@ -44,7 +44,7 @@ def incremental_backfill(
     """
     base = state_dir or workspace(spark, "backfill", root)
     staged_path = f"{base}/staged_documents"
-    if seed_from_fetches and not path_exists(spark, staged_path):
+    if seed_from_fetches and not path_exists(spark, f"{staged_path}/_SUCCESS"):
         staged_documents(read_table(spark, root, "pbp_fetches")).write.mode("overwrite").parquet(staged_path)
     return backfill(
         spark,

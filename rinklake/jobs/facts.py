@@ -87,3 +87,8 @@ def first_to_n_end_to_end(spark: SparkSession, root: str, now=None) -> DataFrame
     plays = materialize(facts.shred_plays(docs, now), workspace(spark, "end_to_end_plays", root))
     materialize(facts.shred_roster(docs, now), workspace(spark, "end_to_end_roster", root))
     return scoring.first_to_n(scoring.score_transitions(scoring.scoring_plays(plays, games)))
+
+
+def roster_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Roster spots with missing names, missing headshots or repeated players, per game."""
+    return facts.roster_issues(facts.shred_roster(facts.parse_documents(_staged(spark, root))))

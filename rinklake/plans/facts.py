@@ -116,6 +116,25 @@ def shred_roster(docs: DataFrame, now=None) -> DataFrame:
     ).select(*ROSTER_COLUMNS)
 
 
+def roster_issues(roster: DataFrame) -> DataFrame:
+    """How many of a player's roster spots in a game lack a name or headshot, or are repeated.
+
+    Spots without a player id count as one player for what they lack, and
+    never as repeated.
+    """
+    lacking = {
+        "missing_first_name": "player_first_name",
+        "missing_last_name": "player_last_name",
+        "missing_headshot": "player_headshot",
+    }
+    counts = [F.count_if(F.col(c).isNull()).alias(issue) for issue, c in lacking.items()]
+    players = roster.groupBy("game_id", "player_id").agg(*counts, F.count("*").alias("_all"))
+    repeated = F.when(F.col("player_id").isNotNull() & (F.col("_all") > 1), F.col("_all")).otherwise(0)
+    players = players.withColumn("repeated_spot", repeated.cast("long"))
+    issues = players.unpivot(["game_id", "player_id"], [*lacking, "repeated_spot"], "issue", "spots")
+    return issues.where("spots > 0")
+
+
 def _fact_sql(array: str, root_fields, element_fields, order: list[str]) -> str:
     from rinklake.functions.spec import duck_columns
     from rinklake.sources.documents import STAGED_DOCUMENTS_SQL

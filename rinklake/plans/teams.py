@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinklake.functions.spec import variant_columns
+from rinklake.operators.upsert import fail_on_conflicts
 from rinklake.plans.columns import TEAM_COLUMNS, TEAM_FIELDS
 from rinklake.sources.snapshots import object_elements, parse_pages
 
@@ -37,6 +38,25 @@ WHERE e.type = 'OBJECT'"""
 TEAMS_RELOAD_SQL = _teams_sql()
 
 
+def current_teams(team_feed: DataFrame) -> DataFrame:
+    """The teams of the newest snapshot, each with all names it ever had if they are more than one.
+
+    Two different elements with one id in that snapshot make the job fail.
+    """
+    responses = parse_pages(team_feed).where("usable")
+    elems = object_elements(responses, ["retrieve_dtm"])
+    teams = elems.select(*variant_columns(F.col("element"), TEAM_FIELDS), "retrieve_dtm").where("team_id is not null")
+    newest = teams.where(F.col("retrieve_dtm") == responses.agg(F.max("retrieve_dtm")).scalar()).distinct()
+    names = teams.where("team_name is not null").groupBy("team_id", "team_name")
+    names = names.agg(F.min("retrieve_dtm").alias("first_dtm"), F.max("retrieve_dtm").alias("last_dtm"))
+    history = names.groupBy("team_id").agg(F.array_sort(F.collect_list(F.struct("first_dtm", "last_dtm", "team_name"))).alias("names"))
+    named = F.transform("names", lambda n: F.struct(n["team_name"], n["first_dtm"], n["last_dtm"]))
+    several = F.when(F.size("names") > 1, named).otherwise(F.slice(named, 1, 0))
+    none = F.array().cast("array<struct<team_name: string, first_dtm: timestamp_ntz, last_dtm: timestamp_ntz>>")
+    current = fail_on_conflicts(newest, "team_id", "team").join(history, "team_id", "left")
+    return current.select(*newest.columns, F.coalesce(several, none).alias("name_history"))
+
+
 def name_history(teams: DataFrame) -> DataFrame:
     """One row per team id and exact name, with the first and last retrieval that carried it.
 
