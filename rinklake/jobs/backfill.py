@@ -16,7 +16,7 @@ def keyed_fetch(
     root: str,
     template: str,
     max_rate: float = 2.0,
-    partitions: int = 1,
+    partitions: int = 8,
     out: str | None = None,
     **options,
 ) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinklake.functions.spec import typed_columns
 from rinklake.plans import facts, scoring
-from rinklake.plans.columns import DOC_ROOT_FIELDS, PLAY_FIELDS
+from rinklake.plans.columns import PLAY_FIELDS
 from rinklake.sources.documents import staged_documents
 from rinklake.sources.tables import materialize, read_table, workspace
 
@@ -50,10 +51,16 @@ def rebuild_fact_tables(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 def scoring_fields_of(spark: SparkSession, root: str) -> DataFrame:
-    """Only the play fields the scoring analyses read, parsed from the staged documents."""
+    """The plays with a running score and the fields that the scoring analyses read.
+
+    They are taken from every fetched body before the staged documents are
+    chosen, so no body is shuffled.
+    """
     fields = [f for f in PLAY_FIELDS if f.name in scoring.SCORING_PLAY_COLUMNS]
-    docs = facts.parse_documents(_staged(spark, root), DOC_ROOT_FIELDS[:1], fields, [])
-    return facts.shred_plays(docs, play_fields=fields, root_fields=[])
+    scores = [f.path for f in fields if f.name.endswith("_score")]
+    plays = facts.plays_with(F.col("payload"), fields, scores)
+    staged = staged_documents(read_table(spark, root, "pbp_fetches"), {"plays": plays})
+    return staged.select("game_id", F.explode("plays").alias("_play")).select("game_id", *typed_columns(F.col("_play"), fields))
 
 
 def scoring_plays(spark: SparkSession, root: str) -> DataFrame:

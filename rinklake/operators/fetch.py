@@ -31,6 +31,11 @@ from pyspark.sql import functions as F
 # library installed to run a fetch.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+COLUMNS = ["key", "url", "retrieve_dtm", "http_status", "payload", "error"]
+
+#: A task hands on its results in groups of so many bodies, to hold few at a time.
+BODIES = 32
+
 FETCH_SCHEMA = "key bigint, url string, retrieve_dtm timestamp_ntz, http_status int, payload string, error string"
 
 
@@ -67,12 +72,15 @@ def _fetcher(template: str, per_task_rate: float, timeout: float, retries: int):
                 status, body, error = None, None, None
                 for attempt in range(retries + 1):
                     status, body, error = urllib_get(opener, url, timeout)
-                    if status is not None and status < 500:
+                    if status is not None and status < 500 and status != 429:
                         break
                     time.sleep(pause * (attempt + 1))
                 out.append((int(key), url, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body, error))
                 time.sleep(pause)
-            yield pd.DataFrame(out, columns=["key", "url", "retrieve_dtm", "http_status", "payload", "error"])
+                if len(out) == BODIES:
+                    yield pd.DataFrame(out, columns=COLUMNS)
+                    out = []
+            yield pd.DataFrame(out, columns=COLUMNS)
 
     return run
 
@@ -82,7 +90,7 @@ def fetch_by_key(
     key: str,
     template: str,
     max_rate: float = 2.0,
-    partitions: int = 1,
+    partitions: int = 8,
     timeout: float = 10.0,
     retries: int = 2,
 ) -> DataFrame:

@@ -10,6 +10,8 @@ beyond the one that chose the staged documents.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -99,6 +101,17 @@ def shred_plays(docs: DataFrame, now=None, keep: list[str] | None = None, play_f
     ).select(*[c for c in PLAY_COLUMNS if c in columns], *keep)
 
 
+def plays_with(payload: Column, fields: list, paths: list[str]) -> Column:
+    """Those plays of a document in which one of ``paths`` has a value, as an array that holds only ``fields``."""
+    plays = F.from_json(payload, "plays array<string>").getField("plays")
+    parsed = F.transform(plays, lambda play: F.from_json(play, struct_schema(fields)))
+
+    def has_value(play: Column) -> Column:
+        return reduce(Column.__or__, [reduce(Column.getField, path.split("."), play).isNotNull() for path in paths])
+
+    return F.filter(parsed, has_value)
+
+
 def shred_roster(docs: DataFrame, now=None) -> DataFrame:
     """One typed row per element of each document's ``rosterSpots`` array.
 

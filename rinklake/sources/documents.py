@@ -17,7 +17,7 @@ the body unparsable, as it should.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinklake.functions.json import json_long
@@ -81,19 +81,23 @@ def valid_documents(fetches: DataFrame) -> DataFrame:
     return p.withColumn("valid", F.col("is_object") & F.col("doc_id").isNotNull())
 
 
-def staged_documents(fetches: DataFrame) -> DataFrame:
+def staged_documents(fetches: DataFrame, parts: dict[str, Column] | None = None) -> DataFrame:
     """The staged document of every game id: ``game_id, fetch_id, retrieve_dtm, payload``.
 
     One parse per row for validity and id, then a skew-safe first-per-key
-    aggregate that carries the body through a single shuffle.
+    aggregate that carries the body through a single shuffle.  A query that
+    needs little of a body names it in ``parts``, as columns made of
+    ``payload``; they are read before the shuffle and travel in its place.
     """
     v = valid_documents(fetches).withColumnRenamed("doc_id", "game_id")
+    if parts is not None:
+        v = v.select("game_id", "valid", "fetch_id", "retrieve_dtm", *[c.alias(name) for name, c in parts.items()])
     return first_per_key(
         v,
         "game_id",
         order=["retrieve_dtm", "fetch_id"],
         valid=F.col("valid"),
-        carry=["fetch_id", "retrieve_dtm", "payload"],
+        carry=["fetch_id", "retrieve_dtm", *(["payload"] if parts is None else parts)],
     )
 
 
