@@ -23,8 +23,9 @@ def _store(spark, root):
     return read_table(spark, root, "game_store")
 
 
-def _staged(spark, root):
-    return staged_documents(_fetches(spark, root))
+def _staged(spark, root, **parts):
+    """Staged documents, or only the named parts of them, which are then all that is shuffled."""
+    return staged_documents(_fetches(spark, root), parts or None)
 
 
 def append_new_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -76,11 +77,11 @@ def pending_not_in(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loaded_game_ids(spark: SparkSession, root: str) -> DataFrame:
-    return docs.loaded_game_ids(_staged(spark, root))
+    return docs.loaded_game_ids(_staged(spark, root, plays=docs.play_count()))
 
 
 def orphan_documents(spark: SparkSession, root: str) -> DataFrame:
-    return docs.orphan_documents(_staged(spark, root), _store(spark, root))
+    return docs.orphan_documents(_staged(spark, root, plays=docs.play_count()), _store(spark, root))
 
 
 def batch_request_urls(
@@ -92,7 +93,7 @@ def batch_request_urls(
 
 
 def document_root_keys(spark: SparkSession, root: str) -> DataFrame:
-    return docs.document_root_keys(_staged(spark, root))
+    return docs.document_root_keys(_staged(spark, root, keys=F.json_object_keys("payload")))
 
 
 def flatten_plays(spark: SparkSession, root: str) -> DataFrame:

@@ -60,11 +60,15 @@ def pending_not_in(games: DataFrame, fetches: DataFrame) -> DataFrame:
     return not_in(candidates, "game_id", ids, "id")
 
 
+def play_count(payload: str = "payload") -> F.Column:
+    """Elements of a document's ``plays``, 0 if that is no array."""
+    plays = F.from_json(F.col(payload), "plays string").getField("plays")
+    return F.coalesce(F.json_array_length(plays), F.lit(0))
+
+
 def loaded_game_ids(staged: DataFrame) -> DataFrame:
-    """Staged ids tagged ``staged`` plus one ``fact`` row per play of each staged document."""
-    plays = F.from_json(F.col("payload"), "plays string").getField("plays")
-    n = F.coalesce(F.json_array_length(plays), F.lit(0))
-    facts = staged.select(F.explode(F.array_repeat(F.col("game_id"), n)).alias("game_id")).select(
+    """Staged ids tagged ``staged`` plus one ``fact`` row per play; ``staged`` has (game_id, plays)."""
+    facts = staged.select(F.explode(F.array_repeat("game_id", F.col("plays"))).alias("game_id")).select(
         "game_id", F.lit("fact").alias("source")
     )
     return staged.select("game_id", F.lit("staged").alias("source")).unionByName(facts)
@@ -80,13 +84,13 @@ def stuck_fetches(fetches: DataFrame) -> DataFrame:
         ["fetch_id"]
     )
     good = staged_ids(fetches).select(F.col("game_id").alias("requested_game_id"))
-    stuck = attempts.join(good, "requested_game_id", "left_anti")
-    return stuck.groupBy("requested_game_id").agg(
+    history = attempts.groupBy("requested_game_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),
         F.min("retrieve_dtm").alias("first_attempt_dtm"),
         F.max("retrieve_dtm").alias("last_attempt_dtm"),
         F.max_by("http_status", F.struct("retrieve_dtm", "fetch_id")).alias("last_status"),
     )
+    return history.join(good, "requested_game_id", "left_anti")
 
 
 def _digest(c):
@@ -127,16 +131,14 @@ def stale_documents(fetches: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def orphan_documents(staged: DataFrame, games: DataFrame) -> DataFrame:
-    """Staged documents whose id matches no stored game, with their play count."""
+    """Staged documents whose id matches no stored game; ``staged`` has (game_id, plays)."""
     known = games.where(F.col("game_id").isNotNull()).select("game_id").distinct()
-    plays = F.from_json(F.col("payload"), "plays string").getField("plays")
-    return staged.join(known, "game_id", "left_anti").select(
-        "game_id", F.coalesce(F.json_array_length(plays), F.lit(0)).cast("bigint").alias("plays")
-    )
+    return staged.join(known, "game_id", "left_anti").select("game_id", F.col("plays").cast("bigint").alias("plays"))
 
 
 def document_root_keys(staged: DataFrame) -> DataFrame:
-    return staged.select("game_id", sorted_keys(F.json_object_keys("payload")).alias("keys"))
+    """Sorted top-level keys; ``staged`` has (game_id, keys)."""
+    return staged.select("game_id", sorted_keys(F.col("keys")).alias("keys"))
 
 
 def flatten_plays(staged: DataFrame) -> DataFrame:
