@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rinklake.llm import benchmarks, ngrams, packing, personal, toxicity
 from rinklake.llm.samples import stored

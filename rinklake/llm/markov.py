@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinklake.llm.samples import bounded_sample, in_fold, stored, summed
@@ -173,7 +173,7 @@ def fit(texts: DataFrame, frequent: np.ndarray, states: int = STATES, sample: in
     process in a few quick rounds.
     """
     random = np.random.default_rng(1)
-    few = bounded_sample(texts, "doc_id", sample).select(F.substring("text", 1, 20_000).alias("text")).toArrow()
+    few = bounded_sample(texts, "doc_id", sample).select("text").toArrow()
     row, first = batch_symbols(few["text"].combine_chunks(), frequent)
     each = np.bincount(row, minlength=len(frequent) + 2)[:, None] + 0.1
     move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
