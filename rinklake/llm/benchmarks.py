@@ -1,14 +1,14 @@
 """Finds benchmark passages in documents, also when they were paraphrased.
 
 Passages are compared by the weights of their words, rare words counting most.
-A randomised singular value decomposition of the benchmark's passages gives a
-space of few dimensions, in which every stretch of a document is compared with
-the passages of about its length by the cosine.  What comes close is checked
+A singular value decomposition of a few hundred passages gives a space with a
+dimension for each, so that none is lost in it.  There every stretch of a document is
+compared with the passages of about its length by the cosine.  What comes close is checked
 word by word: the longest common subsequence must cover most of the passage,
 or a good part of it and the passage's answer.
 
 Documents are scanned where they are read and never shuffled.  The benchmark is
-taken in blocks, so its size does not matter to a task's memory.
+taken in blocks of several such spaces, so its size does not matter to a task's memory.
 """
 
 from __future__ import annotations
@@ -85,45 +85,24 @@ def cut_passages(benchmark: pa.Table) -> tuple[list[int], list[np.ndarray], list
     return items, words, answers
 
 
-def latent_space(benchmark: DataFrame, vocabulary: np.ndarray, value: np.ndarray, rank: int) -> np.ndarray:
-    """Directions (words x rank) of a randomised singular value decomposition of the passages' matrix.
-
-    Each task multiplies its rows with a random matrix and adds up two small
-    products; from their sums follow the decomposition's right vectors.
-    """
-    width = rank + 8
-    chance = np.random.default_rng(3).standard_normal((len(vocabulary), width))
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        square, cross = np.zeros((width, width)), np.zeros((width, len(vocabulary)))
-        for batch in batches:
-            for words in cut_passages(pa.Table.from_batches([batch]))[1]:
-                at = np.searchsorted(vocabulary, words)
-                row = value[at] @ chance[at]
-                square += np.outer(row, row)
-                np.add.at(cross.T, at, value[at, None] * row)
-        yield pa.RecordBatch.from_arrays([pa.array([m.tobytes()], type=pa.binary()) for m in (square, cross)], ["square", "cross"])
-
-    sums = benchmark.coalesce(8).mapInArrow(multiply, "square binary, cross binary").collect()
-    square, cross = (sum(np.frombuffer(r[i]) for r in sums).reshape(width, -1) for i in (0, 1))
-    size, turn = np.linalg.eigh(square)
-    keep = size > size.max() * 1e-9
-    rows = (turn[:, keep] / np.sqrt(size[keep])).T @ cross
-    return np.linalg.svd(rows, full_matrices=False)[2][:rank].T.astype(np.float32)
-
-
-def learn(benchmark: DataFrame, frequency: np.ndarray, texts: int, rank: int) -> Passages | None:
-    passages = sorted(zip(*cut_passages(benchmark.toArrow())), key=lambda p: len(p[1]))
-    if not passages:
-        return None
+def latent_space(passages: list[tuple[int, np.ndarray, np.ndarray]], frequency: np.ndarray, texts: int) -> Passages:
+    """The space of some passages (item, words, answer), with as many dimensions as there are passages."""
     items, words, answers = zip(*passages)
     vocabulary = np.unique(np.concatenate(words))
     value = weights(vocabulary, frequency, texts)
-    space = latent_space(benchmark, vocabulary, value, rank) * value[:, None]
-    latent = np.stack([space[np.searchsorted(vocabulary, w)].sum(axis=0) for w in words])
-    counted = [np.unique(np.searchsorted(vocabulary, w), return_counts=True) for w in words]
-    norms = np.array([np.linalg.norm(value[at] * n) for at, n in counted])
-    return Passages(items, words, answers, vocabulary, space, latent, np.maximum(norms, 1e-6))
+    matrix = np.zeros((len(words), len(vocabulary)))
+    for row, own in zip(matrix, words):
+        np.add.at(row, np.searchsorted(vocabulary, own), 1)
+    matrix *= value
+    directions = np.linalg.svd(matrix, full_matrices=False)[2].T
+    norms = np.maximum(np.linalg.norm(matrix, axis=1), 1e-6)
+    return Passages(items, words, answers, vocabulary, (directions * value[:, None]).astype(np.float32), matrix @ directions, norms)
+
+
+def learn(benchmark: pa.Table, frequency: np.ndarray, texts: int, rank: int) -> list[Passages]:
+    """All passages from short to long, in spaces of at most ``rank`` each."""
+    passages = sorted(zip(*cut_passages(benchmark)), key=lambda p: len(p[1]))
+    return [latent_space(passages[k : k + rank], frequency, texts) for k in range(0, len(passages), rank)]
 
 
 def stretches(first: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,8 +114,8 @@ def stretches(first: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray, np
     return text, start, np.minimum(start + steps, first[1:][text])
 
 
-def finder(known: Passages, frequency: np.ndarray, texts: int, cosine: float, most: float, part: float):
-    """Scans documents for the passages; see :func:`find_passages`."""
+def scanner(known: Passages, frequency: np.ndarray, texts: int, cosine: float, most: float, part: float):
+    """Scans a block of words for the passages of one space."""
     steps = np.array([-(-len(w) // STEP) + 1 for w in known.words])
     directions = (known.latent / known.norms[:, None]).T.astype(np.float32)
     words_at, answers_at = [places(w) for w in known.words], [places(a) for a in known.answers]
@@ -183,10 +162,17 @@ def finder(known: Passages, frequency: np.ndarray, texts: int, cosine: float, mo
                 if covered := share(w.hashes[a:b].tolist(), p):
                     yield int(doc[i]), known.items[p], covered, int(a - w.first[doc[i]]), int(b - w.first[doc[i]])
 
+    return scan
+
+
+def finder(spaces: list[Passages], *settings):
+    """Scans documents for the passages of all spaces; see :func:`find_passages`."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scans = [scanner(known, *settings) for known in spaces]
         for batch in batches:
             for w in word_blocks(batch.column(1), NON_WORD, lower=True):
-                if found := list(scan(w)):
+                if found := [match for scan in scans for match in scan(w)]:
                     rows, items, shares, starts, ends = zip(*found)
                     ids = batch.column(0).slice(w.lo).take(pa.array(rows))
                     columns = [ids, *map(pa.array, (items, starts, ends, shares))]
@@ -220,9 +206,9 @@ def find_passages(
     blocks = -(-usable.count() // block)
     found = documents.sparkSession.createDataFrame([], schema)
     for k in range(blocks):
-        known = learn(usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k), frequency, count, rank)
-        if known:
-            found = found.union(texts.mapInArrow(finder(known, frequency, count, cosine, most, part), schema))
+        own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
+        if spaces := learn(own, frequency, count, rank):
+            found = found.union(texts.mapInArrow(finder(spaces, frequency, count, cosine, most, part), schema))
     best = F.max_by(F.struct("start", "end", "share"), F.struct("share", -F.col("start"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 

@@ -158,6 +158,15 @@ def test_benchmark_passages(spark):
     assert got == {(62, 0), (63, 1)}
 
 
+def test_copies_from_a_large_benchmark(spark):
+    items = sentences(11, 2000, 40)
+    filler = sentences(12, 100, 100)
+    documents = spark.createDataFrame([(i, f"{text} {items[i * 20]} {text}") for i, text in enumerate(filler)], "doc_id long, text string")
+    known = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmarks.find_passages(documents, known).collect()}
+    assert got == {(i, i * 20) for i in range(100)}
+
+
 def labelled(spark):
     """Texts with a made-up marking word in a fifth of them, and noise in another fifth."""
     texts = sentences(10, 600, 60)
