@@ -28,15 +28,11 @@ from rinklake.sources.tables import read_table
 PASSAGE = 64
 STEP = 8
 
-#: Words in a larger share of texts than this weigh next to nothing.
-COMMON = 0.05
-LEAST = 1e-3
-
 
 def weights(hashes: np.ndarray, frequency: np.ndarray, texts: int) -> np.ndarray:
-    """Inverse document frequency of words, counted from the share at which a word is too common to tell texts apart."""
+    """Inverse document frequency of words, which stays clearly positive for a word that all texts have."""
     share = (frequency[(hashes % np.uint64(BUCKETS)).astype(np.int64)] + 0.5) / (texts + 1)
-    return np.maximum(np.log(COMMON / share), LEAST).astype(np.float32)
+    return np.log1p(1 / share).astype(np.float32)
 
 
 def places(words: np.ndarray) -> dict[int, int]:
@@ -132,7 +128,7 @@ def scanner(known: Passages, frequency: np.ndarray, texts: int, cosine: float, m
     def scan(w: Words) -> Iterator[tuple[int, int, float, int, int]]:
         at = np.minimum(np.searchsorted(known.vocabulary, w.hashes), len(known.vocabulary) - 1)
         weight = weights(w.hashes, frequency, texts)
-        inside = np.flatnonzero((known.vocabulary[at] == w.hashes) & (weight > LEAST))
+        inside = np.flatnonzero(known.vocabulary[at] == w.hashes)
         # Each text is read in steps of a few words, the last of which may be shorter.
         count = -(-w.counts // STEP)
         first = np.append(0, np.cumsum(count))

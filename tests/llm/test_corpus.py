@@ -167,6 +167,15 @@ def test_copies_from_a_large_benchmark(spark):
     assert got == {(i, i * 20) for i in range(100)}
 
 
+@pytest.mark.parametrize("count, copies", [(90, 30), (5, 1)])
+def test_benchmark_passages_in_many_documents_and_in_small_tables(spark, count, copies):
+    item = sentences(13, 1, 40)[0]
+    texts = [f"{text} {item} {text}" if i < copies else text for i, text in enumerate(sentences(14, count, 60))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = benchmarks.find_passages(documents, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in got.collect()) == list(range(copies))
+
+
 def labelled(spark):
     """Texts with a made-up marking word in a fifth of them, and noise in another fifth."""
     texts = sentences(10, 600, 60)
