@@ -1,11 +1,12 @@
 """Finds benchmark passages in documents, also when they were paraphrased.
 
-Passages are compared by the weights of their words, rare words counting most.
-A singular value decomposition of a few hundred passages gives a space with a
-dimension for each, so that none is lost in it.  There every stretch of a document is
-compared with the passages of about its length by the cosine.  What comes close is checked
-word by word: the longest common subsequence must cover most of the passage,
-or a good part of it and the passage's answer.
+A stretch of a document holds a passage if the longest common subsequence of
+their words covers most of the passage, or a good part of it and the passage's
+answer.  Only stretches that share enough words are compared in that way.  A
+singular value decomposition of a few hundred passages gives a space with a
+dimension for each, in which a product tells the weight of the words shared.
+The least weight that a match can have follows from the passage's own words,
+so the search drops no match; rare words count most, which leaves few others.
 
 Documents are scanned where they are read and never shuffled.  The benchmark is
 taken in blocks of several such spaces, so its size does not matter to a task's memory.
@@ -21,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinklake.llm.ngrams import BUCKETS, frequencies
 from rinklake.llm.text import NON_WORD, Words, word_blocks
 from rinklake.sources.tables import read_table
 
@@ -29,12 +29,6 @@ PASSAGE = 64
 STEP = 8
 
 
-def weights(hashes: np.ndarray, frequency: np.ndarray, texts: int) -> np.ndarray:
-    """Inverse document frequency of words, which stays clearly positive for a word that all texts have."""
-    share = (frequency[(hashes % np.uint64(BUCKETS)).astype(np.int64)] + 0.5) / (texts + 1)
-    return np.log1p(1 / share).astype(np.float32)
-
-
 def places(words: np.ndarray) -> dict[int, int]:
     """For each word, its places in the sequence as the bits of a number."""
     found: dict[int, int] = {}
@@ -54,15 +48,19 @@ def common(words: np.ndarray, at: dict[int, int], near: list[int]) -> int:
 
 @dataclass
 class Passages:
-    """Benchmark passages from short to long, with their items' answers, and their latent space over all their words."""
+    """Benchmark passages from short to long, with their items' answers, and their latent space over all their words.
+
+    The product of a passage's row of ``latent`` and the sum of a stretch's
+    rows of ``space`` is the weight of the stretch's words that the passage has.
+    """
 
     items: tuple[int, ...]
     words: tuple[np.ndarray, ...]
     answers: tuple[np.ndarray, ...]
     vocabulary: np.ndarray
+    weight: np.ndarray
     space: np.ndarray
     latent: np.ndarray
-    norms: np.ndarray
 
 
 def cut_passages(benchmark: pa.Table) -> tuple[list[int], list[np.ndarray], list[np.ndarray]]:
@@ -81,24 +79,30 @@ def cut_passages(benchmark: pa.Table) -> tuple[list[int], list[np.ndarray], list
     return items, words, answers
 
 
-def latent_space(passages: list[tuple[int, np.ndarray, np.ndarray]], frequency: np.ndarray, texts: int) -> Passages:
+def latent_space(passages: list[tuple[int, np.ndarray, np.ndarray]]) -> Passages:
     """The space of some passages (item, words, answer), with as many dimensions as there are passages."""
     items, words, answers = zip(*passages)
     vocabulary = np.unique(np.concatenate(words))
-    value = weights(vocabulary, frequency, texts)
     matrix = np.zeros((len(words), len(vocabulary)))
     for row, own in zip(matrix, words):
-        np.add.at(row, np.searchsorted(vocabulary, own), 1)
-    matrix *= value
+        row[np.searchsorted(vocabulary, own)] = 1
+    weight = np.log1p(len(words) / matrix.sum(axis=0))
+    matrix *= np.sqrt(weight)
     directions = np.linalg.svd(matrix, full_matrices=False)[2].T
-    norms = np.maximum(np.linalg.norm(matrix, axis=1), 1e-6)
-    return Passages(items, words, answers, vocabulary, (directions * value[:, None]).astype(np.float32), matrix @ directions, norms)
+    space = (directions * np.sqrt(weight)[:, None]).astype(np.float32)
+    return Passages(items, words, answers, vocabulary, weight, space, (matrix @ directions).astype(np.float32))
 
 
-def learn(benchmark: pa.Table, frequency: np.ndarray, texts: int, rank: int) -> list[Passages]:
+def learn(benchmark: pa.Table, rank: int) -> list[Passages]:
     """All passages from short to long, in spaces of at most ``rank`` each."""
     passages = sorted(zip(*cut_passages(benchmark)), key=lambda p: len(p[1]))
-    return [latent_space(passages[k : k + rank], frequency, texts) for k in range(0, len(passages), rank)]
+    return [latent_space(passages[k : k + rank]) for k in range(0, len(passages), rank)]
+
+
+def least_shared(known: Passages, part: float) -> np.ndarray:
+    """For each passage, the least weight of any ``part`` of its words, less a little for rounding."""
+    weight = [np.sort(known.weight[np.searchsorted(known.vocabulary, w)]) for w in known.words]
+    return np.array([0.99 * w[: int(np.ceil(part * len(w) - 1e-6))].sum() for w in weight])
 
 
 def stretches(first: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,10 +114,10 @@ def stretches(first: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray, np
     return text, start, np.minimum(start + steps, first[1:][text])
 
 
-def scanner(known: Passages, frequency: np.ndarray, texts: int, cosine: float, most: float, part: float):
+def scanner(known: Passages, most: float, part: float):
     """Scans a block of words for the passages of one space."""
     steps = np.array([-(-len(w) // STEP) + 1 for w in known.words])
-    directions = (known.latent / known.norms[:, None]).T.astype(np.float32)
+    least = least_shared(known, min(part, most))
     words_at, answers_at = [places(w) for w in known.words], [places(a) for a in known.answers]
 
     def share(near: list[int], passage: int) -> float:
@@ -127,14 +131,12 @@ def scanner(known: Passages, frequency: np.ndarray, texts: int, cosine: float, m
 
     def scan(w: Words) -> Iterator[tuple[int, int, float, int, int]]:
         at = np.minimum(np.searchsorted(known.vocabulary, w.hashes), len(known.vocabulary) - 1)
-        weight = weights(w.hashes, frequency, texts)
         inside = np.flatnonzero(known.vocabulary[at] == w.hashes)
         # Each text is read in steps of a few words, the last of which may be shorter.
         count = -(-w.counts // STEP)
         first = np.append(0, np.cumsum(count))
         text = np.repeat(np.arange(len(count)), count)
         begin = w.first[:-1][text] + (np.arange(len(text)) - first[:-1][text]) * STEP
-        energy = np.append(0, np.cumsum(weight.astype(np.float64) ** 2))[np.append(begin, len(w.hashes))]
         latent = np.zeros((len(begin) + 1, known.space.shape[1]), dtype=np.float32)
         step = np.searchsorted(begin, inside, side="right")
         if not len(inside):
@@ -142,18 +144,12 @@ def scanner(known: Passages, frequency: np.ndarray, texts: int, cosine: float, m
         turn = np.arange(len(step)) - np.searchsorted(step, step)
         for k in range(STEP):  # a step's words one by one, so that no addition has a step twice
             latent[step[turn == k]] += known.space[at[inside[turn == k]]]
-        products = np.cumsum(latent @ directions, axis=0)
+        products = np.cumsum(latent @ known.latent.T, axis=0, dtype=np.float64)
         for size in np.unique(steps):
             own = slice(*np.searchsorted(steps, [size, size + 1]))
             doc, start, end = stretches(first, size)
-            scale = np.sqrt(energy[end] - energy[start]) + 1e-6
-            close = products[end, own] - products[start, own]
-            row, column = np.nonzero(close >= (cosine * scale)[:, None])
-            # A repeated word counts more than its occurrences one by one; the latent vector shows by how much.
-            near, back = np.unique(row, return_inverse=True)
-            whole = sum(latent[np.minimum(start[near] + k + 1, end[near])] * (start[near] + k < end[near])[:, None] for k in range(size))
-            still = close[row, column] >= cosine * np.maximum(np.linalg.norm(whole, axis=1), scale[near])[back]
-            for i, p in zip(row[still], column[still] + own.start):
+            row, column = np.nonzero(products[end, own] - products[start, own] >= least[own])
+            for i, p in zip(row, column + own.start):
                 a, b = begin[start[i]], min(begin[end[i] - 1] + STEP, w.first[doc[i] + 1])
                 if covered := share(w.hashes[a:b].tolist(), p):
                     yield int(doc[i]), known.items[p], covered, int(a - w.first[doc[i]]), int(b - w.first[doc[i]])
@@ -180,7 +176,6 @@ def finder(spaces: list[Passages], *settings):
 def find_passages(
     documents: DataFrame,
     benchmark: DataFrame,
-    cosine: float = 0.65,
     most: float = 0.8,
     part: float = 0.5,
     rank: int = 256,
@@ -197,14 +192,13 @@ def find_passages(
     key = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, item_id long, start long, end long, share double"
     texts = documents.select("doc_id", "text")
-    frequency, count = frequencies(texts, 1, NON_WORD), texts.count()
     usable = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     blocks = -(-usable.count() // block)
     found = documents.sparkSession.createDataFrame([], schema)
     for k in range(blocks):
         own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
-        if spaces := learn(own, frequency, count, rank):
-            found = found.union(texts.mapInArrow(finder(spaces, frequency, count, cosine, most, part), schema))
+        if spaces := learn(own, rank):
+            found = found.union(texts.mapInArrow(finder(spaces, most, part), schema))
     best = F.max_by(F.struct("start", "end", "share"), F.struct("share", -F.col("start"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 

@@ -176,6 +176,25 @@ def test_benchmark_passages_in_many_documents_and_in_small_tables(spark, count,
     assert sorted(r.doc_id for r in got.collect()) == list(range(copies))
 
 
+def test_changed_benchmark_passages_of_all_lengths(spark):
+    """Every passage is found with as many words replaced as the rule allows, at any place in a text."""
+    draw, items, rows = random.Random(15), [], []
+    for i, text in enumerate(sentences(16, 180, 200)):
+        words = text.split()
+        size = (3, 6, 9, 10, 17, 25, 40, 47, 64)[i % 9]
+        item, rest = words[:size], words[size:]
+        ending = size // 4 if i % 2 else 0  # with the last sentence whole, half of the words will do
+        items.append(" ".join(item[: size - ending]) + ". " + " ".join(item[size - ending :]))
+        free = range(size - ending)
+        changed = set(draw.sample(free, size // 2 if ending else size // 5))
+        at = draw.randrange(60)
+        rows.append((i, " ".join([*rest[:at], *("unlike" if k in changed else w for k, w in enumerate(item)), *rest[at:]])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in benchmarks.find_passages(documents, known).collect()}
+    assert {(i, i) for i in range(len(items))} <= got
+
+
 def labelled(spark):
     """Texts with a made-up marking word in a fifth of them, and noise in another fifth."""
     texts = sentences(10, 600, 60)
