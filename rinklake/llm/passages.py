@@ -10,6 +10,10 @@ where sorting the windows finds the first document of each.
 Two things keep rare text and hot text at home.  A minimiser that only one
 document has cannot be in a repeated window, so its windows stay.  And of
 windows that repeat within one task's block of documents only the first goes.
+
+A minimiser of very many documents, such as that of a common line, would fill
+one task's memory.  Its windows travel one by one, each to the bucket of its own
+hash, where the first document comes first and nothing has to be held.
 """
 
 from __future__ import annotations
@@ -27,6 +31,9 @@ from rinklake.sources.tables import read_table
 
 GRAM = 12
 
+#: Documents with the same minimiser from which its windows travel one by one.
+MANY = 1000
+
 
 def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Text and first word of every window of ``size`` words within a text."""
@@ -69,12 +76,20 @@ def runs(*columns: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return first, np.append(first[1:], len(places))[: len(first)] - 1
 
 
-def rows(bucket, ids, starts, ends, packed) -> pa.RecordBatch:
+def rows(bucket, ids, starts, ends, packed, window=None) -> pa.RecordBatch:
     columns = [pa.array(bucket), pa.array(ids), pa.array(starts), pa.array(ends), pa.array(packed, type=pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "start", "end", "packed"])
+    columns.append(pa.nulls(len(ids), pa.int64()) if window is None else pa.array(window))
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "doc_id", "start", "end", "packed", "window"])
+
 
+#: ``packed`` has a string of windows and ``window`` the hash of a single one; a row with neither is a range found to repeat.
+ROWS = "bucket long, doc_id long, start long, end long, packed binary, window long"
 
-ROWS = "bucket long, doc_id long, start long, end long, packed binary"
+
+def row_keys(lists: pa.Array) -> np.ndarray:
+    """A key for each value of each row's list, in order."""
+    row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    return np.sort(mix(lists.flatten().to_numpy().view(np.uint64) + row.astype(np.uint64)))
 
 
 def document_minimisers(size: int) -> Column:
@@ -99,25 +114,28 @@ def document_minimisers(size: int) -> Column:
 
 
 def pack(size: int):
-    """Sends windows with a shared minimiser to its bucket, but reports those that repeat within a block at once."""
+    """Sends windows with a shared minimiser to its bucket, or to their own if it is frequent, but reports those that repeat within a block at once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            shared = batch.column(2)
-            owner = np.repeat(np.arange(len(ids)), pc.list_value_length(shared).to_numpy())
-            values = shared.flatten().to_numpy().view(np.uint64)
-            wanted = np.sort(mix(values + owner.astype(np.uint64)))
+            wanted, frequent = row_keys(batch.column(2)), row_keys(batch.column(3))
             for w in word_blocks(batch.column(1)):
                 doc, starts = windows(w, size)
                 least = minimisers(w, starts, size)
                 keys = mix(least + (doc + w.lo).astype(np.uint64))
                 near = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
                 keep = wanted[near] == keys
-                doc, starts, least = doc[keep], starts[keep], least[keep]
-                again = repeats(least, Runs(w.hashes).hashes(starts, starts + size), ids[w.lo + doc])
+                doc, starts, least, keys = doc[keep], starts[keep], least[keep], keys[keep]
+                hashes = Runs(w.hashes).hashes(starts, starts + size)
+                again = repeats(least, hashes, ids[w.lo + doc])
+                alone = ~again & np.isin(keys, frequent)
+                if alone.any():
+                    d, s, h = doc[alone], starts[alone] - w.first[doc[alone]], hashes[alone]
+                    yield rows(mix(h ^ least[alone]).view(np.int64), ids[w.lo + d], s, s + size, [None] * len(d), h.view(np.int64))
                 for here in (True, False):
-                    d, s, m = doc[again == here], starts[again == here], least[again == here]
+                    own = (again == here) & ~alone
+                    d, s, m = doc[own], starts[own], least[own]
                     a, b = runs(d, *(() if here else (m,)), places=s)
                     own = ids[w.lo + d[a]]
                     from_word, to_word = s[a], s[b] + size
@@ -131,6 +149,22 @@ def pack(size: int):
     return run
 
 
+def later_windows(batch: pa.RecordBatch, first: tuple[int, int, int] | None) -> tuple[pa.RecordBatch, tuple[int, int, int]]:
+    """Of single windows in order, those that an earlier document has, and the last window's bucket, hash and first document.
+
+    ``first`` is what the batch before returned.
+    """
+    bucket, ids, starts, ends, window = (batch.column(c).to_numpy() for c in ("bucket", "doc_id", "start", "end", "window"))
+    new = np.ones(len(ids), dtype=bool)
+    new[1:] = (bucket[1:] != bucket[:-1]) | (window[1:] != window[:-1])
+    least = ids[new][np.cumsum(new) - 1]
+    if first and first[:2] == (bucket[0], window[0]):
+        least[np.cumsum(new) == 1] = first[2]
+    again = ids > least
+    found = rows(bucket[again], ids[again], starts[again], ends[again], [None] * int(again.sum()))
+    return found, (int(bucket[-1]), int(window[-1]), int(least[-1]))
+
+
 def sort_buckets(size: int):
     """Finds repeated windows in buckets that arrive in order; passes on what was reported before."""
 
@@ -154,7 +188,13 @@ def sort_buckets(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        first = None
         for batch in batches:
+            single = pc.is_valid(batch.column("window"))
+            if alone := batch.filter(single):
+                found, first = later_windows(alone, first)
+                yield found
+                batch = batch.filter(pc.invert(single))
             if not len(batch):
                 continue
             bucket = batch.column(0).to_numpy()
@@ -183,7 +223,17 @@ def without(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     return pa.array(out, type=pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]))
 
 
-def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
+def windows_by_bucket(texts: DataFrame, size: int, many: int) -> DataFrame:
+    """The windows of ``texts`` (doc_id, text) that may repeat, as rows for :func:`sort_buckets`."""
+    seen = texts.select("doc_id", F.explode(document_minimisers(size)("text")).alias("value"))
+    counted = seen.groupBy("value").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("documents"))
+    shared = counted.where("a != b").select("value", F.when(F.col("documents") > many, F.col("value")).alias("frequent"))
+    lists = F.collect_set("value").alias("shared"), F.collect_set("frequent").alias("frequent")
+    wanted = seen.join(shared, "value").groupBy("doc_id").agg(*lists)
+    return texts.join(wanted, "doc_id").select("doc_id", "text", "shared", "frequent").mapInArrow(pack(size), ROWS)
+
+
+def remove_repeats(documents: DataFrame, size: int = 50, many: int = MANY) -> DataFrame:
     """Documents without the passages of ``size`` or more words that one with a smaller doc_id has.
 
     Columns: doc_id, n_words, n_removed, and ``text``, the kept words joined by
@@ -193,11 +243,8 @@ def remove_repeats(documents: DataFrame, size: int = 50) -> DataFrame:
     as one document whose texts do not repeat each other.
     """
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    seen = texts.select("doc_id", F.explode(document_minimisers(size)("text")).alias("value"))
-    shared = seen.groupBy("value").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").select("value")
-    wanted = seen.join(shared, "value").groupBy("doc_id").agg(F.collect_set("value").alias("shared"))
-    packed = texts.join(wanted, "doc_id").select("doc_id", "text", "shared").mapInArrow(pack(size), ROWS)
-    found = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(sort_buckets(size), ROWS)
+    packed = windows_by_bucket(texts, size, many).repartition("bucket").sortWithinPartitions("bucket", "window", "doc_id")
+    found = packed.mapInArrow(sort_buckets(size), ROWS)
     ranges = found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     cut = F.arrow_udf(without, "struct<n_words: long, n_removed: long, text: string>")
     return texts.join(ranges, "doc_id", "left").select("doc_id", cut("text", "starts", "ends").alias("r")).select("doc_id", "r.*")

@@ -65,7 +65,8 @@ def test_similar_groups(documents, rows, size, percent):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_repeated_passages(documents, rows):
+@pytest.mark.parametrize("many", [passages.MANY, 3])
+def test_repeated_passages(documents, rows, many):
     words = {i: (t or "").split() for i, t, *_ in rows}
     first: dict[tuple, int] = {}
     for i in sorted(words):
@@ -75,7 +76,16 @@ def test_repeated_passages(documents, rows):
     for i, w in words.items():
         gone = {j for k in range(len(w) - 49) if first[tuple(w[k : k + 50])] < i for j in range(k, k + 50)}
         want[i] = (len(w), len(gone), " ".join(x for j, x in enumerate(w) if j not in gone))
-    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in passages.remove_repeats(documents).collect()} == want
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in passages.remove_repeats(documents, many=many).collect()} == want
+
+
+def test_no_bucket_holds_the_texts_of_a_line_that_many_documents_have(spark):
+    line = " ".join(sentences(17, 1, 30))
+    texts = [(i, f"{text} {line} {text}") for i, text in enumerate(sentences(18, 300, 60))]
+    found = passages.windows_by_bucket(spark.createDataFrame(texts, "doc_id long, text string"), 50, 20)
+    held = found.where("packed is not null").groupBy("bucket").count().collect()
+    assert max((r["count"] for r in held), default=0) <= 20
+    assert found.where("window is not null").count() > 300
 
 
 def test_packing_round_trip(documents, rows):
