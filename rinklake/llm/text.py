@@ -11,6 +11,7 @@ A word's hash depends only on its bytes, so tasks on any machine agree on it.
 from __future__ import annotations
 
 import ctypes
+import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -122,6 +123,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), offsets
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder of public tokenizers that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system, which allocators else keep while a worker waits for its next task."""
     pa.default_memory_pool().release_unused()
@@ -172,6 +178,59 @@ def word_blocks(
         yield Words(lo, hi, part, at, starts, ends, first, span_hashes(part, starts, ends))
 
 
+def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all spans in a row, and where each begins; spans may repeat and overlap."""
+    sizes = ends - starts
+    first = np.append(0, np.cumsum(sizes))
+    return data[np.arange(first[-1]) + np.repeat(starts - first[:-1], sizes)], first
+
+
+class PartEncoder:
+    """Token ids of whole texts, where each part between cuts is encoded once and remembered.
+
+    A tokenizer says where its texts can be cut without changing their ids
+    (``cuts``) and encodes new parts (``encode_parts``).  At ``size`` parts all
+    are forgotten, which costs time but changes no result.
+    """
+
+    def __init__(self, size: int = 1_000_000):
+        self.size = size
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.places = np.zeros((0, 2), dtype=np.int64)
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def cuts(self, data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where parts begin; ``texts`` are the starts of texts that are not empty."""
+        raise NotImplementedError
+
+    def encode_parts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the parts, and where each part's begin in them and how many they are."""
+        raise NotImplementedError
+
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's begin."""
+        starts = self.cuts(data, offsets[:-1][offsets[:-1] < offsets[1:]]) if len(data) else np.zeros(0, dtype=np.int64)
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        hashes, at, part = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.known) + len(hashes) > self.size:
+            self.forget()
+        near = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
+        new = np.flatnonzero(self.known[near] != hashes) if len(self.known) else np.arange(len(hashes))
+        if len(new):
+            ids, places = self.encode_parts(data, starts[at[new]], ends[at[new]])
+            places[:, 0] += len(self.ids)
+            where = np.searchsorted(self.known, hashes[new])
+            self.known = np.insert(self.known, where, hashes[new])
+            self.places = np.insert(self.places, where, places, axis=0)
+            self.ids = np.concatenate([self.ids, ids])
+        begins, counts = self.places[np.searchsorted(self.known, hashes)][part].T
+        ids, total = gather(self.ids, begins, begins + counts)
+        return ids, total[np.searchsorted(starts, offsets)]
+
+
 class Memo:
     """Remembers a row of numbers for each hash, so that a repeated word is worked out once.
 
