@@ -28,7 +28,6 @@ from rinklake.llm.text import Runs, Words, gather, mix, word_blocks
 from rinklake.sources.tables import read_table
 
 LONGEST = 5
-BLOCK_BYTES = 1 << 22
 #: Bits of the largest bitmap of kept runs.
 MOST_BITS = 1 << 27
 #: Occurrences that one partition of the summaries counts, about.
@@ -36,7 +35,7 @@ PARTITION_MASS = 1 << 23
 #: A summary has so many times the counters it needs, which leaves fewer rare runs in it.
 SPARE = 8
 #: Runs wait in a task until there are so many, so that repeated ones are added up.
-WAITING = 1 << 22
+WAITING = 1 << 20
 
 #: What ends a run of words: punctuation and line breaks.
 STOPS = np.zeros(256, dtype=bool)
@@ -79,7 +78,7 @@ def phrase_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     """Phrases of the texts (first column) and languages (second column) of a task."""
     for batch in batches:
         langs = batch.column(1).to_pylist()
-        for w in word_blocks(batch.column(0), BREAKS, lower=True, block_bytes=BLOCK_BYTES):
+        for w in word_blocks(batch.column(0), BREAKS, lower=True):
             yield Phrases(w, langs[w.lo : w.hi])
 
 
