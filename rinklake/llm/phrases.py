@@ -4,13 +4,15 @@ Every run of two to five words that occurs often enough is counted exactly,
 without counting the far more numerous rare ones one by one:
 
 1. Words are counted.  A frequent phrase has frequent words only.
-2. Runs of frequent words are dealt by their hash into partitions.  Each
-   partition keeps a Misra-Gries summary, which never drops a run that occurs
+2. Pairs of frequent words are dealt by their hash into partitions.  Each
+   partition keeps a Misra-Gries summary, which never drops a pair that occurs
    often enough, and whose size is bounded by what the partition counts.
-3. A second pass over the texts counts exactly what the summaries have kept.
+3. The same is done for longer runs, of which only those count whose pairs were
+   all kept.
+4. A last pass over the texts counts exactly what the summaries have kept.
 
-The two passes tell kept runs from others by a bitmap of bounded size.  It lets
-a few rare runs pass, which are dropped when the exact counts are known.
+The passes tell kept runs from others by bitmaps of bounded size.  These let a
+few rare runs pass, which are dropped when the exact counts are known.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from rinklake.sources.tables import read_table
 LONGEST = 5
 #: Bits of the largest bitmap of kept runs.
 MOST_BITS = 1 << 27
-#: Occurrences that one partition of the summaries counts, about.
-PARTITION_MASS = 1 << 23
+#: Text whose runs one partition of the summaries counts, about.
+PARTITION_BYTES = 1 << 26
 #: A summary has so many times the counters it needs, which leaves fewer rare runs in it.
 SPARE = 8
 #: Runs wait in a task until there are so many, so that repeated ones are added up.
@@ -63,16 +65,28 @@ class Phrases:
         self.seeds = np.array([seed(lang) for lang in langs], dtype=np.uint64)[text]
         self.runs = Runs(w.hashes)
 
-    def of(self, size: int, usable: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """First words and hashes of all runs of ``size`` words, or of those with ``usable`` words only."""
+    def of(self, size: int, usable: np.ndarray | None = None, inner: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """First words and hashes of all runs of ``size`` words.
+
+        ``usable`` tells for each word whether the run of ``inner`` words that
+        begins there may be part of a longer one.
+        """
         starts = np.arange(max(0, len(self.piece) - size + 1))
         inside = self.piece[starts] == self.piece[starts + size - 1]
         if usable is not None:
             total = np.append(0, np.cumsum(usable))
-            inside &= total[starts + size] - total[starts] == size
+            parts = size - inner + 1
+            inside &= total[starts + parts] - total[starts] == parts
         starts = starts[inside]
         return starts, mix(self.runs.hashes(starts, starts + size) ^ self.seeds[starts])
 
+    def marks(self, table: np.ndarray, size: int, usable: np.ndarray | None = None) -> np.ndarray:
+        """For each word, whether ``table`` has the run of ``size`` words that begins there."""
+        starts, grams = self.of(size, usable)
+        found = np.zeros(len(self.piece), dtype=bool)
+        found[starts] = marked(table, grams)
+        return found
+
 
 def phrase_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
     """Phrases of the texts (first column) and languages (second column) of a task."""
@@ -168,29 +182,19 @@ def frequent_words(texts: DataFrame, threshold: int) -> DataFrame:
     return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold).select("gram")
 
 
-def frequent_runs(texts: DataFrame, usable: Callable[[np.ndarray], np.ndarray], mass: int, threshold: int) -> DataFrame:
-    """Hashes of all runs of two words or more that a language has often enough, and of a few others, as (gram).
-
-    ``usable`` says which words are frequent, and ``mass`` about how many runs there are.
-    """
-    partitions = mass // PARTITION_MASS + 1
+def frequent_runs(texts: DataFrame, runs: Callable[[Phrases], Iterator[np.ndarray]], partitions: int, threshold: int) -> DataFrame:
+    """Those of the hashes in ``runs`` that occur often enough, and a few others, as (gram)."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def runs() -> Iterator[np.ndarray]:
-            for p in phrase_blocks(batches):
-                words = usable(p.of(1)[1])
-                for size in range(2, LONGEST + 1):
-                    yield p.of(size, words)[1]
-
-        for grams, counts in added_up(runs()):
+        for grams, counts in added_up(part for p in phrase_blocks(batches) for part in runs(p)):
             # The hashes are in order, so each partition's are together.
             part = ((grams >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
-            edges = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            ends = np.append(edges[1:], len(part))
+            edges = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+            ends = np.append(edges[1:], len(part))[: len(edges)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(part[edges]),
-                    pa.array(np.add.reduceat(counts, edges)),
+                    pa.array(np.add.reduceat(counts, edges) if len(edges) else edges),
                     pa.array([grams[a:b].tobytes() for a, b in zip(edges, ends)], pa.binary()),
                     pa.array([counts[a:b].astype("<u4").tobytes() for a, b in zip(edges, ends)], pa.binary()),
                 ],
@@ -200,17 +204,16 @@ def frequent_runs(texts: DataFrame, usable: Callable[[np.ndarray], np.ndarray],
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries: dict[int, Summary] = {}
         for batch in batches:
-            for part, whole, grams, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            for part, grams, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 if part not in summaries:
-                    summaries[part] = Summary(SPARE * (whole // threshold + 1))
+                    summaries[part] = Summary(SPARE * (mass[part] // threshold + 1))
                 summaries[part].add(np.frombuffer(grams, np.uint64), np.frombuffer(counts, "<u4").astype(np.int64))
         for summary in summaries.values():
             yield pa.RecordBatch.from_arrays([pa.array(summary.at_least(threshold).view(np.int64))], ["gram"])
 
     parts = stored(texts.mapInArrow(summarise, "part long, mass long, grams binary, counts binary"), "summaries")
-    whole = parts.groupBy("part").agg(F.sum("mass").alias("whole"))
-    dealt = parts.join(whole, "part").select("part", "whole", "grams", "counts").repartition(partitions, "part")
-    return dealt.mapInArrow(merge, "gram long")
+    mass = {r.part: r.whole for r in parts.groupBy("part").agg(F.sum("mass").alias("whole")).collect()}
+    return parts.select("part", "grams", "counts").repartition(partitions, "part").mapInArrow(merge, "gram long")
 
 
 def phrase_counts(documents: DataFrame, threshold: int = 100) -> DataFrame:
@@ -223,10 +226,20 @@ def phrase_counts(documents: DataFrame, threshold: int = 100) -> DataFrame:
     """
     texts = documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     share = texts.sparkSession.sparkContext.broadcast
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = size // PARTITION_BYTES + 1
     words = share(bitmap(stored(frequent_words(texts, threshold), "words")))
-    mass = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    runs = frequent_runs(texts, lambda grams: marked(words.value, grams), mass // 2, threshold)
-    kept = share(bitmap(stored(runs, "runs")))
+
+    def pair_runs(p: Phrases) -> Iterator[np.ndarray]:
+        yield p.of(2, p.marks(words.value, 1))[1]
+
+    pairs = share(bitmap(stored(frequent_runs(texts, pair_runs, partitions, threshold), "pairs")))
+
+    def longer_runs(p: Phrases) -> Iterator[np.ndarray]:
+        usable = p.marks(pairs.value, 2, p.marks(words.value, 1))
+        yield from (p.of(size, usable, 2)[1] for size in range(3, LONGEST + 1))
+
+    longer = share(bitmap(stored(frequent_runs(texts, longer_runs, partitions, threshold), "runs")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for p in phrase_blocks(batches):
@@ -236,11 +249,12 @@ def phrase_counts(documents: DataFrame, threshold: int = 100) -> DataFrame:
             spaced[first[1:] - 1] = 32
             langs, text = pa.array(p.langs, pa.string()), w.text_of_word()
             yield rows(langs, np.zeros(len(langs), np.int64), pa.array([""] * len(langs), pa.string()), w.counts)
-            usable = marked(words.value, p.of(1)[1])
+            usable = p.marks(words.value, 1)
+            both = p.marks(pairs.value, 2, usable)
             for size in range(1, LONGEST + 1):
-                starts, grams = p.of(size, usable)
-                if size > 1:
-                    known = marked(kept.value, grams)
+                starts, grams = p.of(size, both, 2) if size > 1 else p.of(1, usable)
+                if size > 2:
+                    known = marked(longer.value, grams)
                     starts, grams = starts[known], grams[known]
                 _, at, counts = np.unique(grams, return_index=True, return_counts=True)
                 at = starts[at]
