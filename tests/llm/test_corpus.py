@@ -124,6 +124,17 @@ def test_packing_leaves_little_room():
     assert len(packed) <= 1.02 * sum(sizes) / 1024
 
 
+def test_the_packing_search_saves_sequences_that_best_fit_needs():
+    saved, draw = 0, random.Random(6)
+    for sizes in [[25, 37, 50, 19, 43, 21], *([draw.randint(5, 45) for _ in range(draw.randint(6, 40))] for _ in range(400))]:
+        plain = packing.best_fit(sizes, 100)
+        found = packing.search([list(s) for s in plain], sizes, 100)
+        assert sorted(i for s in found for i in s) == list(range(len(sizes)))
+        assert max(sum(sizes[i] for i in s) for s in found) <= 100 and len(found) <= len(plain)
+        saved += len(plain) - len(found)
+    assert saved >= 5
+
+
 def test_near_copies_among_vectors(spark):
     random_state = np.random.default_rng(6)
     base = random_state.standard_normal((60, 16))
