@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinklake.llm.samples import stored
@@ -41,28 +39,16 @@ def components(links: DataFrame) -> DataFrame:
     return stored(roots.join(least, "root").select("node", "component"), "components")
 
 
-def likely_in(ids: DataFrame, bits: int = 1 << 25) -> Column:
-    """Function of an id column: true for all of ``ids`` and for few others.
+def among(rows: DataFrame, key: str, ids: DataFrame, bits: int = 1 << 25) -> DataFrame:
+    """Those of ``rows`` whose ``key`` is among ``ids`` (one column), and a few others.
 
-    It spares rows a shuffle before a join that would drop them anyway.  The
-    filter has a fixed size.  With many more ids than ``bits`` it lets most rows
-    pass, and the join alone decides.
+    It spares rows a shuffle before a join that would drop them anyway.  Each id
+    sets one of ``bits`` bits, which travel to all tasks as at most ``bits`` / 64
+    numbers.  With many more ids than ``bits`` most rows stay, and the join alone
+    decides.
     """
-    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(bits))
-    marked = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-    found = marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("map")).collect()
-    table = np.zeros((bits // 32768 + 2, 4096), dtype=np.uint8)
-    for row in found:
-        table[row.bucket] = np.frombuffer(row.map, dtype=np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(table)
-
-    @F.arrow_udf("boolean")
-    def known(bucket: pa.Array, position: pa.Array) -> pa.Array:
-        b, p = bucket.to_numpy(), position.to_numpy()
-        return pa.array((shared.value[b, p >> 3] >> (p & 7)) & 1 == 1)
-
-    def test(column: str) -> Column:
-        at = F.pmod(F.xxhash64(column), F.lit(bits))
-        return known(F.bitmap_bucket_number(at), F.bitmap_bit_position(at))
-
-    return test
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(bits))
+    marks = ids.select(place(ids.columns[0]).alias("place")).groupBy(F.expr("place div 64").alias("_word"))
+    marks = marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("_marks"))
+    found = rows.withColumn("_place", place(key)).join(F.broadcast(marks), F.expr("_place div 64 = _word and getbit(_marks, cast(_place % 64 as int)) = 1"), "left_semi")
+    return found.drop("_place")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinklake.llm.components import components, likely_in
+from rinklake.llm.components import among, components
 from rinklake.llm.samples import stored, summed
 from rinklake.llm.text import SPACES, Runs, Words, mix, text_bytes, word_blocks
 from rinklake.sources.tables import read_table
@@ -158,7 +158,7 @@ def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, per
     pairs = pairs.select("a", "b").distinct().join(parts.toDF("a", "parts_a"), "a").join(parts.toDF("b", "parts_b"), "b")
     pairs = stored(pairs.where(may_be_similar(percent)("parts_a", "parts_b")).select("a", "b"), "pairs")
     ids = pairs.select("a").union(pairs.select("b")).distinct()
-    needed = texts.where(likely_in(ids)("doc_id")).select("doc_id", "text")
+    needed = among(texts.select("doc_id", "text"), "doc_id", ids)
     both = pairs.join(needed.toDF("a", "text_a"), "a").join(needed.toDF("b", "text_b"), "b")
     return stored(both.where(similar(n, percent)("text_a", "text_b")).select("a", "b"), "similar")
 

@@ -213,7 +213,7 @@ def frequent_runs(texts: DataFrame, runs: Callable[[Phrases], Iterator[np.ndarra
 
     parts = stored(texts.mapInArrow(summarise, "part long, mass long, grams binary, counts binary"), "summaries")
     mass = {r.part: r.whole for r in parts.groupBy("part").agg(F.sum("mass").alias("whole")).collect()}
-    return parts.select("part", "grams", "counts").repartition(partitions, "part").mapInArrow(merge, "gram long")
+    return parts.select("part", "grams", "counts").repartitionById(partitions, F.col("part").cast("int")).mapInArrow(merge, "gram long")
 
 
 def phrase_counts(documents: DataFrame, threshold: int = 100) -> DataFrame:
