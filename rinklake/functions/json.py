@@ -2,8 +2,7 @@
 
 Every helper takes a column that holds the *text* of one JSON value, as
 ``from_json`` yields for a ``string`` field (a JSON string arrives unquoted,
-a number as its literal text, an object or array as its JSON text) or as
-``variant_get(..., 'string')`` yields.  All of them are built-in Spark
+a number as its literal text, an object or array as its JSON text).  All of them are built-in Spark
 expressions, so they stay inside whole-stage code generation.
 
 Conversions are lenient: a value that cannot be read as the wanted type
@@ -66,16 +65,6 @@ def sorted_keys(keys: Column) -> Column:
     return F.array_sort(F.array_distinct(keys))
 
 
-def object_keys(variant: Column) -> Column:
-    """Top-level keys of a variant object, sorted; null for non-objects."""
-    return sorted_keys(F.map_keys(F.try_variant_get(variant, "$", "map<string,variant>")))
-
-
-def is_object(variant: Column) -> Column:
-    """True when the variant holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-
-
 def ntz_literal(t) -> Column:
     """A wall-clock literal that survives any session or process time zone.
 

@@ -7,7 +7,7 @@ derive two things:
 * the ``from_json`` schema that reads exactly those paths, every leaf as
   text, so one streaming parse of a document extracts all of them and skips
   the rest without building it;
-* the typed projection over the parsed struct (or over a variant).
+* the typed projection over the parsed struct.
 
 Reading leaves as text keeps the original spelling of every value, which is
 what lets integers arrive as numbers or numeric text and still be typed the
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -70,14 +70,9 @@ def typed_columns(parent: Column, fields: list[Field]) -> list[Column]:
     return out
 
 
-def variant_columns(variant: Column, fields: list[Field]) -> list[Column]:
-    """Typed output columns read from a variant value."""
-    return [
-        READERS[f.kind](F.try_variant_get(variant, "$." + f.path, "string"))
-        .cast(f.spark_type)
-        .alias(f.name)
-        for f in fields
-    ]
+def parsed(rows: DataFrame, text: str, fields: list[Field]) -> DataFrame:
+    """``rows`` with the JSON text of column ``text`` parsed for :func:`typed_columns`."""
+    return rows.withColumn(text, F.from_json(text, struct_schema(fields)))
 
 
 # DuckDB equivalents of the typed reads, for reference SQL written beside

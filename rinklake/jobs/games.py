@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rinklake.operators.profile import key_profile
 from rinklake.operators.replay import replay
-from rinklake.functions.json import object_keys
 from rinklake.plans import games
 from rinklake.plans.documents import finished_games as _finished
 from rinklake.sources.landing import land_once, split_usable
@@ -96,4 +95,4 @@ def game_feed_validation(spark: SparkSession, root: str) -> DataFrame:
 def key_profile_game_feed(spark: SparkSession, root: str) -> DataFrame:
     pages = games.usable_pages(_feed(spark, root))
     elems = elements(pages, ["page_id"])
-    return key_profile(elems, object_keys(F.col("element")))
+    return key_profile(elems, F.json_object_keys("element"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinklake.functions.json import json_long, object_keys, sorted_keys
+from rinklake.functions.json import json_long, sorted_keys
 from rinklake.operators.backlog import next_batch, not_in, pending_keys
 from rinklake.operators.profile import key_profile
 from rinklake.plans.columns import MAPPED_DETAIL_KEYS
@@ -153,15 +153,18 @@ def flatten_plays(staged: DataFrame) -> DataFrame:
     )
 
 
-def _variant_docs(staged: DataFrame) -> DataFrame:
-    return staged.select("game_id", F.try_parse_json("payload").alias("v"))
+def _array(staged: DataFrame, name: str) -> DataFrame:
+    """Documents with the elements of one of their arrays as JSON text, in column ``found``."""
+    return staged.select("game_id", F.from_json("payload", f"{name} array<string>").getField(name).alias("found"))
 
 
 def _plays(staged: DataFrame) -> DataFrame:
-    docs = _variant_docs(staged)
-    return docs.select(
-        "game_id", F.explode(F.try_variant_get("v", "$.plays", "array<variant>")).alias("play")
-    )
+    return _array(staged, "plays").select("game_id", F.explode("found").alias("play"))
+
+
+def _details(play: Column) -> Column:
+    """The details of a play as JSON text."""
+    return F.from_json(play, "details string").getField("details")
 
 
 def profile_root(staged: DataFrame) -> DataFrame:
@@ -169,33 +172,30 @@ def profile_root(staged: DataFrame) -> DataFrame:
 
 
 def profile_first_play(staged: DataFrame) -> DataFrame:
-    docs = _variant_docs(staged)
-    return key_profile(docs, object_keys(F.try_variant_get("v", "$.plays[0]", "variant")))
+    return key_profile(_array(staged, "plays"), F.json_object_keys(F.get("found", F.lit(0))))
 
 
 def profile_first_play_details(staged: DataFrame) -> DataFrame:
-    docs = _variant_docs(staged)
-    return key_profile(docs, object_keys(F.try_variant_get("v", "$.plays[0].details", "variant")))
+    return key_profile(_array(staged, "plays"), F.json_object_keys(_details(F.get("found", F.lit(0)))))
 
 
 def profile_all_plays(staged: DataFrame) -> DataFrame:
-    return key_profile(_plays(staged), object_keys(F.col("play")))
+    return key_profile(_plays(staged), F.json_object_keys("play"))
 
 
 def profile_all_details(staged: DataFrame) -> DataFrame:
-    return key_profile(_plays(staged), object_keys(F.try_variant_get("play", "$.details", "variant")))
+    return key_profile(_plays(staged), F.json_object_keys(_details(F.col("play"))))
 
 
 def profile_roster_spots(staged: DataFrame) -> DataFrame:
-    docs = _variant_docs(staged)
-    spots = docs.select(F.explode(F.try_variant_get("v", "$.rosterSpots", "array<variant>")).alias("spot"))
-    return key_profile(spots, object_keys(F.col("spot")))
+    spots = _array(staged, "rosterSpots").select(F.explode("found").alias("spot"))
+    return key_profile(spots, F.json_object_keys("spot"))
 
 
 def unmapped_detail_keys(staged: DataFrame) -> DataFrame:
     """Detail keys the play table does not map, with how many plays and documents carry each."""
     keys = _plays(staged).select(
-        "game_id", F.explode(object_keys(F.try_variant_get("play", "$.details", "variant"))).alias("key")
+        "game_id", F.explode(sorted_keys(F.json_object_keys(_details(F.col("play"))))).alias("key")
     )
     unmapped = keys.where(~F.col("key").isin(MAPPED_DETAIL_KEYS))
     per_doc = unmapped.groupBy("key", "game_id").agg(F.count(F.lit(1)).alias("n"))

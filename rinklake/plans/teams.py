@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinklake.functions.spec import variant_columns
+from rinklake.functions.spec import parsed, typed_columns
 from rinklake.operators.upsert import fail_on_conflicts
 from rinklake.plans.columns import TEAM_COLUMNS, TEAM_FIELDS
 from rinklake.sources.snapshots import object_elements, parse_pages
@@ -14,8 +14,8 @@ from rinklake.sources.snapshots import object_elements, parse_pages
 def teams_reload(team_feed: DataFrame) -> DataFrame:
     """Every object element of every usable response; repeated rows and elements kept."""
     elems = object_elements(parse_pages(team_feed), ["retrieve_dtm"])
-    return elems.select(
-        *variant_columns(F.col("element"), TEAM_FIELDS),
+    return parsed(elems, "element", TEAM_FIELDS).select(
+        *typed_columns(F.col("element"), TEAM_FIELDS),
         F.col("retrieve_dtm").alias("create_dtm"),
         F.col("retrieve_dtm").alias("update_dtm"),
     ).select(*TEAM_COLUMNS)
@@ -45,7 +45,7 @@ def current_teams(team_feed: DataFrame) -> DataFrame:
     """
     responses = parse_pages(team_feed).where("usable")
     elems = object_elements(responses, ["retrieve_dtm"])
-    teams = elems.select(*variant_columns(F.col("element"), TEAM_FIELDS), "retrieve_dtm").where("team_id is not null")
+    teams = parsed(elems, "element", TEAM_FIELDS).select(*typed_columns(F.col("element"), TEAM_FIELDS), "retrieve_dtm").where("team_id is not null")
     newest = teams.where(F.col("retrieve_dtm") == responses.agg(F.max("retrieve_dtm")).scalar()).distinct()
     names = teams.where("team_name is not null").groupBy("team_id", "team_name")
     names = names.agg(F.min("retrieve_dtm").alias("first_dtm"), F.max("retrieve_dtm").alias("last_dtm"))

@@ -2,9 +2,13 @@
 
 The games, teams and seasons collections arrive as saved response bodies.
 A body is *usable* when it parses as a JSON object whose ``data`` key holds
-an array.  These helpers parse each body once into a variant, flag usable
+an array.  These helpers parse each body once, flag usable
 ones and turn them into one row per element, all with built-in expressions
 so the work stays in the JVM and spreads over the scan's partitions.
+
+Elements stay JSON text, which is read where its fields are needed.  So an
+element of an odd shape costs no other, and a repeated key is no error: the
+last value counts.
 """
 
 from __future__ import annotations
@@ -12,28 +16,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinklake.functions.json import is_object
-
-
-def data_array(doc: Column) -> Column:
-    """The ``data`` array of a parsed body as ``array<variant>``; null if absent or not an array."""
-    return F.try_variant_get(doc, "$.data", "array<variant>")
-
 
 def parse_pages(pages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``doc`` (variant or null), ``data`` and ``usable`` to raw pages.
+    """Add ``data`` (the page's elements as JSON text, or null) and ``usable`` to raw pages.
 
-    ``usable`` is true exactly when the body is a JSON object with a
-    ``data`` array; an empty array is usable.
+    ``usable`` is true exactly when the body is one JSON object with a ``data``
+    array; an empty array is usable.
     """
     # Within an array, text after a complete value makes the body unparsable.
-    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    doc = F.when(alone, F.try_parse_json(F.col(payload)))
-    return (
-        pages.withColumn("doc", doc)
-        .withColumn("data", data_array(F.col("doc")))
-        .withColumn("usable", F.col("data").isNotNull() & is_object(F.col("doc")))
-    )
+    found = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<struct<data: array<string>>>")
+    alone = F.when(F.size("_found") == 1, F.get("_found", F.lit(0)).getField("data"))
+    parsed = pages.withColumn("_found", found).withColumn("data", alone).drop("_found")
+    return parsed.withColumn("usable", F.col("data").isNotNull())
+
+
+def unusable_reason(payload: str = "payload") -> Column:
+    """Why a page is not usable: its body is no JSON value, or one without a ``data`` array."""
+    one_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.when(one_value, F.lit("no_data")).otherwise(F.lit("unparsable"))
 
 
 def distinct_pages(pages: DataFrame, key: str = "page_id") -> DataFrame:
@@ -50,7 +50,7 @@ def elements(pages: DataFrame, keep: list[str]) -> DataFrame:
     """One row per entry of each usable page's ``data`` array.
 
     Output: the ``keep`` columns, ``element_index`` (0-based) and ``element``
-    (variant).  Empty arrays give no rows.
+    (JSON text; a JSON string without its quotes).  Empty arrays give no rows.
     """
     return pages.where("usable").select(
         *keep, F.posexplode("data").alias("element_index", "element")
@@ -59,4 +59,4 @@ def elements(pages: DataFrame, keep: list[str]) -> DataFrame:
 
 def object_elements(pages: DataFrame, keep: list[str]) -> DataFrame:
     """Like :func:`elements`, keeping only entries that are JSON objects."""
-    return elements(pages, keep).where(is_object(F.col("element")))
+    return elements(pages, keep).where(F.col("element").startswith("{"))

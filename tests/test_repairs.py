@@ -97,3 +97,17 @@ def test_landing_starts_on_a_folder_that_an_interrupted_write_left(spark, tmp_pa
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k long, v string")
     assert land_once(rows, str(tmp_path / "t"), "k").count() == 2
     assert land_once(rows, str(tmp_path / "t"), "k").count() == 2
+
+
+def test_repeated_keys_are_no_error(spark):
+    page = '{"data":[{"id":1,"id":2,"homeScore":3},"x",{"id":"4","gameType":2.5}],"total":1,"total":2}'
+    feed = spark.createDataFrame([(1, NOON, page), (2, NOON, '{"total":1}'), (3, NOON, '{"data":[')], "page_id long, retrieve_dtm timestamp_ntz, payload string")
+    assert sorted(tuple(r) for r in games.games_shred(feed).select("game_id", "home_score").collect()) == [(2, 3), (4, None)]
+    problems = {(r.page_id, r.element_index, r.issue, r.field) for r in games.feed_validation(feed).collect()}
+    assert problems == {(1, 1, "null_id", None), (1, 2, "text_number", "id"), (1, 2, "fractional_number", "gameType"), (2, None, "no_data", None), (3, None, "unparsable", None)}
+    docs = staged(spark, '{"id":7,"id":7,"plays":[{"eventId":1,"eventId":2,"details":{"b":1,"a":2,"b":3}}],"rosterSpots":[{"c":1,"c":2}]}')
+    assert [tuple(r) for r in documents.profile_all_plays(docs).collect()] == [("details", 0, 0), ("eventId", 1, 1)]
+    assert [tuple(r) for r in documents.profile_first_play_details(docs).collect()] == [("a", 0, 0), ("b", 1, 1)]
+    assert [tuple(r) for r in documents.profile_all_details(docs).collect()] == [("a", 0, 0), ("b", 1, 1)]
+    assert [tuple(r) for r in documents.profile_roster_spots(docs).collect()] == [("c", 0, 0)]
+    assert sorted(r.key for r in documents.unmapped_detail_keys(docs).collect()) == ["a", "b"]
