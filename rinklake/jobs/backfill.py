@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rinklake.functions.json import ntz_literal
+from rinklake.jobs.games import games_replay_snapshots
+from rinklake.operators.backlog import pending_keys
 from rinklake.operators.fetch import fetch_to
+from rinklake.plans import facts
 from rinklake.plans.backfill import backfill, new_run_dir
-from rinklake.plans.documents import pending_games
+from rinklake.plans.documents import BACKLOG_TYPES, finished_games, pending_games
 from rinklake.sources.documents import staged_documents
-from rinklake.sources.tables import path_exists, read_table, workspace
+from rinklake.sources.landing import land_once
+from rinklake.sources.tables import materialize, path_exists, read_table, workspace
 
 
 def keyed_fetch(
@@ -56,3 +64,28 @@ def incremental_backfill(
         max_rounds=max_rounds,
         **fetch_options,
     )
+
+
+def backfill_to_facts(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2024, 12, 1), out: str | None = None) -> DataFrame:
+    """Bring the documents of newly finished games into the play and roster tables; one row per staged document.
+
+    Fetch results from before ``since`` are staged already.  Later ones answer the
+    requests for finished games that were not: of these, each document's first
+    valid answer is appended to the staged documents, which are never replaced.
+    Both fact tables are then rebuilt from all staged documents.  Returns how many
+    rows each document gave them.
+    """
+    base = out or new_run_dir(workspace(spark, "backfill_to_facts", root))
+    fetches, late = read_table(spark, root, "pbp_fetches"), F.col("retrieve_dtm") >= ntz_literal(since)
+    before = materialize(staged_documents(fetches.where(~late)), f"{base}/staged_documents")
+    finished = finished_games(games_replay_snapshots(spark, root, f"{base}/games"), BACKLOG_TYPES)
+    pending = pending_keys(finished, "game_id", before.select("game_id")).select(F.col("game_id").alias("requested_game_id"))
+    answers = staged_documents(fetches.where(late).join(pending, "requested_game_id", "left_semi"))
+    staged = land_once(answers, f"{base}/staged_documents", "game_id")
+    docs = facts.parse_documents(staged)
+    plays = materialize(facts.shred_plays(docs), f"{base}/play_by_play")
+    roster = materialize(facts.shred_roster(docs), f"{base}/game_roster")
+    rows = plays.select("game_id", F.lit(1).alias("play"), F.lit(0).alias("spot")).union(roster.select("game_id", F.lit(0), F.lit(1)))
+    counts = rows.groupBy("game_id").agg(F.sum("play").alias("plays"), F.sum("spot").alias("roster_spots"))
+    found = staged.select("game_id", late.alias("newly_staged")).join(counts, "game_id", "left")
+    return found.select("game_id", "newly_staged", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("plays", "roster_spots")))

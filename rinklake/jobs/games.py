@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinklake.operators.profile import key_profile
-from rinklake.operators.replay import replay
+from rinklake.operators.replay import by_time, replay
 from rinklake.plans import games
 from rinklake.plans.documents import finished_games as _finished
 from rinklake.sources.landing import land_once, split_usable
 from rinklake.sources.snapshots import distinct_pages, elements
-from rinklake.functions.json import ntz_literal
 from rinklake.sources.tables import materialize, read_table, workspace
 
 
@@ -53,23 +52,22 @@ def ignored_score_corrections(spark: SparkSession, root: str) -> DataFrame:
     return games.ignored_corrections(_store(spark, root), games.newest_snapshot(_feed(spark, root)))
 
 
-def snapshot_times(pages: DataFrame) -> list:
-    """Retrieval times of the snapshots, ascending (one value per load)."""
-    return [r[0] for r in pages.select("retrieve_dtm").distinct().orderBy("retrieve_dtm").collect()]
+def games_replay_snapshots(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Apply every snapshot in retrieval order, writing the table after each; resumable.
 
+    The feed is read once.  Its typed rows are stored by snapshot, and each step
+    reads only its own.
+    """
+    state_dir = state_dir or workspace(spark, "games_replay", root)
+    rows, own = by_time(games.snapshot_rows(games.usable_pages(_feed(spark, root))), "create_dtm", f"{state_dir}/snapshots")
+    snapshot = lambda t: rows.where(own[t]).drop("snapshot")
+    return replay(spark, _store(spark, root), list(own), snapshot, games.apply_snapshot, state_dir, rows)
 
-def games_replay_snapshots(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    """Apply every snapshot in retrieval order, writing the table after each; resumable."""
-    pages = games.usable_pages(_feed(spark, root))
-    return replay(
-        spark,
-        _store(spark, root),
-        snapshot_times(pages),
-        lambda t: games.snapshot_rows(pages.where(F.col("retrieve_dtm") == ntz_literal(t))),
-        games.apply_snapshot,
-        state_dir or workspace(spark, "games_replay", root),
-        _feed(spark, root),
-    )
+
+def games_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write and return what the games table overwrites: every version of each game, with its times."""
+    found = games.history(games.snapshot_rows(games.usable_pages(_feed(spark, root))))
+    return materialize(found, out or workspace(spark, "games_history", root))
 
 
 def finished_games(spark: SparkSession, root: str, types=(2, 3)) -> DataFrame:

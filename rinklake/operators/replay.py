@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinklake.sources.tables import read_marker, write_marker
@@ -33,6 +33,17 @@ def digest(table: DataFrame) -> str:
     return "{}:{}".format(*table.agg(F.count("*"), total).first())
 
 
+def by_time(rows: DataFrame, time: str, path: str) -> tuple[DataFrame, dict[dt.datetime, Column]]:
+    """Store snapshot rows in a folder for each ``time``; returns the table and a filter for each time.
+
+    A step that uses its filter reads the files of its own snapshot only.
+    """
+    rows.withColumn("snapshot", F.col(time).cast("string")).hint("rebalance", "snapshot").write.mode("overwrite").partitionBy("snapshot").parquet(path)
+    table = rows.sparkSession.read.schema(f"{rows._jdf.schema().toDDL()}, snapshot string").parquet(path)
+    times = table.groupBy("snapshot").agg(F.first(time).alias("time")).collect()
+    return table, {r.time: F.col("snapshot") == r.snapshot for r in times}
+
+
 def replay(
     spark: SparkSession,
     start: DataFrame,
