@@ -56,8 +56,7 @@ def stuck_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_documents(spark: SparkSession, root: str) -> DataFrame:
-    fetches = _fetches(spark, root)
-    return docs.stale_documents(fetches, staged_documents(fetches))
+    return docs.stale_documents(_fetches(spark, root), _staged(spark, root, digest=docs.digest(F.col("payload"))))
 
 
 def fetch_backlog(spark: SparkSession, root: str) -> DataFrame:
@@ -97,32 +96,32 @@ def document_root_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_plays(spark: SparkSession, root: str) -> DataFrame:
-    return docs.flatten_plays(_staged(spark, root))
+    return docs.flatten_plays(_staged(spark, root, plays=docs.play_types()))
 
 
 def key_profile_root(spark: SparkSession, root: str) -> DataFrame:
-    return docs.profile_root(_staged(spark, root))
+    return docs.profile(_staged(spark, root, keys=docs.key_sets(F.col("payload"))))
 
 
 def key_profile_play(spark: SparkSession, root: str) -> DataFrame:
-    return docs.profile_first_play(_staged(spark, root))
+    return docs.profile(_staged(spark, root, keys=docs.key_sets(F.get(docs.elements_of("plays"), F.lit(0)))))
 
 
 def key_profile_details(spark: SparkSession, root: str) -> DataFrame:
-    return docs.profile_first_play_details(_staged(spark, root))
+    return docs.profile(_staged(spark, root, keys=docs.key_sets(docs.details_of(F.get(docs.elements_of("plays"), F.lit(0))))))
 
 
 def key_profile_all_plays(spark: SparkSession, root: str) -> DataFrame:
-    return docs.profile_all_plays(_staged(spark, root))
+    return docs.profile(_staged(spark, root, keys=docs.element_key_sets("plays")))
 
 
 def key_profile_all_details(spark: SparkSession, root: str) -> DataFrame:
-    return docs.profile_all_details(_staged(spark, root))
+    return docs.profile(_staged(spark, root, keys=docs.element_key_sets("plays", docs.details_of)))
 
 
 def key_profile_roster_spots(spark: SparkSession, root: str) -> DataFrame:
-    return docs.profile_roster_spots(_staged(spark, root))
+    return docs.profile(_staged(spark, root, keys=docs.element_key_sets("rosterSpots")))
 
 
 def unmapped_detail_keys(spark: SparkSession, root: str) -> DataFrame:
-    return docs.unmapped_detail_keys(_staged(spark, root))
+    return docs.unmapped_detail_keys(_staged(spark, root, details=docs.detail_keys()))

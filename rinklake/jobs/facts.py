@@ -16,6 +16,12 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
     return staged_documents(read_table(spark, root, "pbp_fetches"))
 
 
+def _rosters(spark: SparkSession, root: str) -> DataFrame:
+    """Staged documents of which only the roster spots were read, so that no whole body is shuffled."""
+    doc = F.from_json("payload", facts.document_schema([], [], facts.ROSTER_FIELDS))
+    return staged_documents(read_table(spark, root, "pbp_fetches"), {"doc": doc})
+
+
 def plays_of(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Play fact rows of the staged documents, computed (not written)."""
     return facts.shred_plays(facts.parse_documents(_staged(spark, root)), now)
@@ -29,9 +35,8 @@ def play_fact(spark: SparkSession, root: str, now=None, out: str | None = None)
 
 def game_roster(spark: SparkSession, root: str, now=None, out: str | None = None) -> DataFrame:
     """Rebuild the game roster table in full and return it as stored."""
-    docs = facts.parse_documents(_staged(spark, root))
     path = out or workspace(spark, "game_roster", root)
-    return materialize(facts.shred_roster(docs, now), path)
+    return materialize(facts.shred_roster(_rosters(spark, root), now), path)
 
 
 def rebuild_fact_tables(spark: SparkSession, root: str, now=None) -> DataFrame:
@@ -98,4 +103,4 @@ def first_to_n_end_to_end(spark: SparkSession, root: str, now=None) -> DataFrame
 
 def roster_quality(spark: SparkSession, root: str) -> DataFrame:
     """Roster spots with missing names, missing headshots or repeated players, per game."""
-    return facts.roster_issues(facts.shred_roster(facts.parse_documents(_staged(spark, root))))
+    return facts.roster_issues(facts.shred_roster(_rosters(spark, root)))

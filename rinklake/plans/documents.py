@@ -93,26 +93,26 @@ def stuck_fetches(fetches: DataFrame) -> DataFrame:
     return history.join(good, "requested_game_id", "left_anti")
 
 
-def _digest(c):
+def digest(c):
     return F.struct(F.sha2(c, 256).alias("h"), F.length(c).alias("n"))
 
 
 def stale_documents(fetches: DataFrame, staged: DataFrame) -> DataFrame:
     """Staged documents that a later valid fetch returned with a different body.
 
-    Bodies are compared by SHA-256 digest and length, so the join moves
-    40 bytes per document instead of the body itself.
+    Bodies are compared by SHA-256 digest and length, so no body is shuffled;
+    ``staged`` has that :func:`digest` of each document.
     """
     later = (
         valid_documents(fetches)
         .where("valid")
-        .select(F.col("doc_id").alias("game_id"), "fetch_id", "retrieve_dtm", _digest(F.col("payload")).alias("d"))
+        .select(F.col("doc_id").alias("game_id"), "fetch_id", "retrieve_dtm", digest(F.col("payload")).alias("d"))
     )
     first = staged.select(
         "game_id",
         F.col("fetch_id").alias("staged_fetch_id"),
         F.col("retrieve_dtm").alias("staged_dtm"),
-        _digest(F.col("payload")).alias("staged_d"),
+        F.col("digest").alias("staged_d"),
     )
     j = later.join(first, "game_id", "inner").where(
         (
@@ -141,62 +141,60 @@ def document_root_keys(staged: DataFrame) -> DataFrame:
     return staged.select("game_id", sorted_keys(F.col("keys")).alias("keys"))
 
 
-def flatten_plays(staged: DataFrame) -> DataFrame:
-    """One row per play with its 0-based position, event id and type key."""
-    plays = F.from_json(F.col("payload"), "plays array<string>")
-    found = staged.select("game_id", F.posexplode(plays.getField("plays")).alias("play_index", "p"))
-    return found.withColumn("p", F.from_json("p", "eventId string, typeDescKey string")).select(
-        "game_id",
-        F.col("play_index").cast("bigint").alias("play_index"),
-        json_long(F.col("p.eventId")).alias("event_id"),
-        F.col("p.typeDescKey").alias("type_desc_key"),
-    )
+def elements_of(name: str) -> Column:
+    """The elements of one of a document's arrays, each as JSON text."""
+    return F.from_json("payload", f"{name} array<string>").getField(name)
 
 
-def _array(staged: DataFrame, name: str) -> DataFrame:
-    """Documents with the elements of one of their arrays as JSON text, in column ``found``."""
-    return staged.select("game_id", F.from_json("payload", f"{name} array<string>").getField(name).alias("found"))
-
-
-def _plays(staged: DataFrame) -> DataFrame:
-    return _array(staged, "plays").select("game_id", F.explode("found").alias("play"))
-
-
-def _details(play: Column) -> Column:
+def details_of(play: Column) -> Column:
     """The details of a play as JSON text."""
     return F.from_json(play, "details string").getField("details")
 
 
-def profile_root(staged: DataFrame) -> DataFrame:
-    return key_profile(staged, F.json_object_keys("payload"))
+def play_types() -> Column:
+    """The event id and type key of each of a document's plays."""
+    return F.transform(elements_of("plays"), lambda play: F.from_json(play, "eventId string, typeDescKey string"))
 
 
-def profile_first_play(staged: DataFrame) -> DataFrame:
-    return key_profile(_array(staged, "plays"), F.json_object_keys(F.get("found", F.lit(0))))
+def flatten_plays(staged: DataFrame) -> DataFrame:
+    """One row per play with its 0-based position, event id and type key; ``staged`` has (game_id, plays)."""
+    return staged.select("game_id", F.posexplode("plays").alias("play_index", "p")).select(
+        "game_id",
+        F.col("play_index").cast("bigint").alias("play_index"),
+        json_long(F.col("p.eventId")).alias("event_id"),
+        F.col("p.typeDescKey").alias("type_desc_key"),
+    )
 
 
-def profile_first_play_details(staged: DataFrame) -> DataFrame:
-    return key_profile(_array(staged, "plays"), F.json_object_keys(_details(F.get("found", F.lit(0)))))
+def key_sets(*objects: Column) -> Column:
+    """The keys of each of a document's ``objects``, given as JSON text."""
+    return F.array(*(F.json_object_keys(text) for text in objects))
 
 
-def profile_all_plays(staged: DataFrame) -> DataFrame:
-    return key_profile(_plays(staged), F.json_object_keys("play"))
+def element_key_sets(name: str, part=lambda element: element) -> Column:
+    """The different sets of keys among the elements of one of a document's arrays, or among a ``part`` of each."""
+    return F.array_distinct(F.transform(elements_of(name), lambda element: F.json_object_keys(part(element))))
 
 
-def profile_all_details(staged: DataFrame) -> DataFrame:
-    return key_profile(_plays(staged), F.json_object_keys(_details(F.col("play"))))
+def profile(staged: DataFrame) -> DataFrame:
+    """Profile of the key sets that each document holds in column ``keys``.
+
+    Equal sets number their keys alike, so a document needs each only once.
+    """
+    return key_profile(staged.select(F.explode("keys").alias("keys")), F.col("keys"))
 
 
-def profile_roster_spots(staged: DataFrame) -> DataFrame:
-    spots = _array(staged, "rosterSpots").select(F.explode("found").alias("spot"))
-    return key_profile(spots, F.json_object_keys("spot"))
+def detail_keys() -> Column:
+    """For each play of a document, the keys of its details."""
+    return F.transform(elements_of("plays"), lambda play: sorted_keys(F.json_object_keys(details_of(play))))
 
 
 def unmapped_detail_keys(staged: DataFrame) -> DataFrame:
-    """Detail keys the play table does not map, with how many plays and documents carry each."""
-    keys = _plays(staged).select(
-        "game_id", F.explode(sorted_keys(F.json_object_keys(_details(F.col("play"))))).alias("key")
-    )
+    """Detail keys the play table does not map, with how many plays and documents carry each.
+
+    ``staged`` has (game_id, details), the keys of each play's details.
+    """
+    keys = staged.select("game_id", F.explode("details").alias("keys")).select("game_id", F.explode("keys").alias("key"))
     unmapped = keys.where(~F.col("key").isin(MAPPED_DETAIL_KEYS))
     per_doc = unmapped.groupBy("key", "game_id").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("key").agg(

@@ -28,7 +28,7 @@ def test_mixed_arrays_give_one_row_per_element(spark):
     assert sorted((r.play_event_id is None, r.play_event_id) for r in plays if r.play_event_id) == [(False, 1), (False, 2)]
     assert len(plays) == 4
     assert facts.shred_roster(facts.parse_documents(docs)).count() == 2
-    assert [r.event_id for r in documents.flatten_plays(docs).orderBy("play_index").collect()] == [1, None, 2, None]
+    assert [r.event_id for r in documents.flatten_plays(docs.select("game_id", documents.play_types().alias("plays"))).orderBy("play_index").collect()] == [1, None, 2, None]
 
 
 def test_given_time_does_not_follow_the_process_time_zone(spark, monkeypatch):
@@ -106,8 +106,13 @@ def test_repeated_keys_are_no_error(spark):
     problems = {(r.page_id, r.element_index, r.issue, r.field) for r in games.feed_validation(feed).collect()}
     assert problems == {(1, 1, "null_id", None), (1, 2, "text_number", "id"), (1, 2, "fractional_number", "gameType"), (2, None, "no_data", None), (3, None, "unparsable", None)}
     docs = staged(spark, '{"id":7,"id":7,"plays":[{"eventId":1,"eventId":2,"details":{"b":1,"a":2,"b":3}}],"rosterSpots":[{"c":1,"c":2}]}')
-    assert [tuple(r) for r in documents.profile_all_plays(docs).collect()] == [("details", 0, 0), ("eventId", 1, 1)]
-    assert [tuple(r) for r in documents.profile_first_play_details(docs).collect()] == [("a", 0, 0), ("b", 1, 1)]
-    assert [tuple(r) for r in documents.profile_all_details(docs).collect()] == [("a", 0, 0), ("b", 1, 1)]
-    assert [tuple(r) for r in documents.profile_roster_spots(docs).collect()] == [("c", 0, 0)]
-    assert sorted(r.key for r in documents.unmapped_detail_keys(docs).collect()) == ["a", "b"]
+    play = F.get(documents.elements_of("plays"), F.lit(0))
+    profiles = {
+        documents.element_key_sets("plays"): [("details", 0, 0), ("eventId", 1, 1)],
+        documents.key_sets(documents.details_of(play)): [("a", 0, 0), ("b", 1, 1)],
+        documents.element_key_sets("plays", documents.details_of): [("a", 0, 0), ("b", 1, 1)],
+        documents.element_key_sets("rosterSpots"): [("c", 0, 0)],
+    }
+    for keys, want in profiles.items():
+        assert [tuple(r) for r in documents.profile(docs.select(keys.alias("keys"))).collect()] == want
+    assert sorted(r.key for r in documents.unmapped_detail_keys(docs.select("game_id", documents.detail_keys().alias("details"))).collect()) == ["a", "b"]
