@@ -9,7 +9,8 @@ a given percentage.  The links are found in three steps, each on fewer rows:
 3. All links left between different groups are found by prefix filtering.  With
    n-grams ordered from rare to frequent, two similar sets share one among
    their first few.  Candidates that pass the length, positional and suffix
-   filters are compared once in full.
+   filters are compared once in full.  For each n-gram, one document of each
+   group is compared first, which joins most groups that belong together.
 
 The order of n-grams uses counts over all documents in a table of fixed size.
 Any order gives the same links; a better one gives fewer candidates.
@@ -173,24 +174,56 @@ def leader_pairs(classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(rows.select(F.col("doc_id").alias("a"), "least"), "a").where(agree >= HASHES * percent // 100 - 1).select("a", "b")
 
 
-def prefix_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Candidates between groups that share an n-gram of their prefixes: ``rows`` has (doc_id, part, n, grams)."""
-    keys = stored(rows.select("doc_id", "part", "n", F.posexplode("grams").alias("place", "gram")), "prefixes")
+def shared(keys: DataFrame) -> DataFrame:
+    """Those of ``keys`` (doc_id, part, n, place, gram) whose n-gram more than one group has in its prefixes."""
     groups = keys.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select("gram")
-    keys = stored(keys.join(groups, "gram"), "shared-prefixes")
-    parts = keys.select("gram", "part").distinct()
-    meeting = parts.toDF("gram", "part_a").join(parts.toDF("gram", "part_b"), "gram").where("part_a != part_b")
-    a = keys.select("gram", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "part", "n", "place")))
-    b = keys.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "n", "place")))
-    # The smaller set needs a shorter prefix, as it must share more of itself.
-    a = a.where(f"place_a <= n_a - ceil(2 * {percent} * n_a / {100 + percent})")
-    pairs = meeting.join(a, ["gram", "part_a"]).join(b, ["gram", "part_b"])
+    return stored(keys.join(groups, "gram"), "shared-prefixes")
+
+
+def likely_pairs(pairs: DataFrame, percent: int) -> DataFrame:
+    """Length and positional filter: of documents with an n-gram at ``place`` in their prefixes, those that may be similar.
+
+    The smaller one comes first.  It needs a shorter prefix, as it must share more of itself.
+    """
     pairs = pairs.where("(n_a < n_b or (n_a = n_b and doc_id_a < doc_id_b))").where(f"100 * n_a >= {percent} * n_b")
-    most = "1 + least(place_a, place_b) + least(n_a - place_a, n_b - place_b) - 1"
+    pairs = pairs.where(f"place_a <= n_a - ceil(2 * {percent} * n_a / {100 + percent})")
+    most = "least(place_a, place_b) + least(n_a - place_a, n_b - place_b)"
     pairs = pairs.where(f"({most}) * {100 + percent} >= {percent} * (n_a + n_b)")
     return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
 
 
+def first_pairs(keys: DataFrame, percent: int) -> DataFrame:
+    """For each n-gram, the first document that has it with the first one of each other group.
+
+    That is one row a group and n-gram.  It joins what the min-hashes have left of
+    large groups, so that few documents remain to be compared one by one.
+    """
+    firsts = keys.groupBy("gram", "part").agg(F.min(F.struct("doc_id", "n", "place")).alias("first"))
+    pairs = firsts.join(firsts.groupBy("gram").agg(F.min("first").alias("leader")), "gram").where("first != leader")
+    sides = lambda a, b: [F.col(side)[c].alias(f"{c}_{end}") for side, end in ((a, "a"), (b, "b")) for c in ("doc_id", "n", "place")]
+    return likely_pairs(pairs.select(*sides("first", "leader")).union(pairs.select(*sides("leader", "first"))), percent)
+
+
+def prefix_pairs(keys: DataFrame, percent: int) -> DataFrame:
+    """Candidates between groups that share an n-gram of their prefixes."""
+    parts = keys.select("gram", "part").distinct()
+    meeting = parts.toDF("gram", "part_a").join(parts.toDF("gram", "part_b"), "gram").where("part_a != part_b")
+    a, b = (keys.select("gram", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "part", "n", "place"))) for end in "ab")
+    return likely_pairs(meeting.join(a, ["gram", "part_a"]).join(b, ["gram", "part_b"]), percent)
+
+
+def joined_parts(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups that ``links`` (a, b) between documents join, as (part, whole)."""
+    ends = links.join(parts.select(F.col("doc_id").alias("a"), F.col("part").alias("x")), "a")
+    ends = ends.join(parts.select(F.col("doc_id").alias("b"), F.col("part").alias("y")), "b")
+    return components(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))).toDF("part", "whole")
+
+
+def regrouped(rows: DataFrame, whole: DataFrame) -> DataFrame:
+    """``rows`` with the groups in column ``part`` joined."""
+    return rows.join(whole, "part", "left").withColumn("part", F.coalesce("whole", "part")).drop("whole")
+
+
 def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """For each document, as (doc_id, n_shingles, component_id), the size of its set and its group.
 
@@ -209,11 +242,12 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     parts = own.join(near.toDF("doc_id", "part"), "doc_id", "left").select("doc_id", "n", F.coalesce("part", "doc_id").alias("part"))
     parts = stored(parts, "parts")
     grams = texts.select("doc_id", prefixes(n, percent, frequencies(texts, n))("text").alias("grams"))
-    links = verified(prefix_pairs(parts.join(grams, "doc_id"), percent), own, texts, n, percent)
-    ends = links.join(parts.select(F.col("doc_id").alias("a"), F.col("part").alias("x")), "a")
-    ends = ends.join(parts.select(F.col("doc_id").alias("b"), F.col("part").alias("y")), "b")
-    whole = components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    found = parts.join(whole.toDF("part", "whole"), "part", "left").select(F.col("doc_id").alias("class"), F.coalesce("whole", "part").alias("component"))
+    keys = parts.join(grams, "doc_id").select("doc_id", "part", "n", F.posexplode("grams").alias("place", "gram"))
+    keys = shared(stored(keys, "prefixes"))
+    for find in (first_pairs, lambda rows, percent: prefix_pairs(shared(rows), percent)):
+        whole = joined_parts(parts, verified(find(keys, percent), own, texts, n, percent))
+        parts, keys = stored(regrouped(parts, whole), "parts"), regrouped(keys, whole)
+    found = parts.select(F.col("doc_id").alias("class"), F.col("part").alias("component"))
     return members.join(found, "class", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
