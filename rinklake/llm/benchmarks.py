@@ -145,9 +145,13 @@ def scanner(known: Passages, most: float, part: float):
         for k in range(STEP):  # a step's words one by one, so that no addition has a step twice
             latent[step[turn == k]] += known.space[at[inside[turn == k]]]
         products = np.cumsum(latent @ known.latent.T, axis=0, dtype=np.float64)
+        # No passage shares more with a stretch than all the known words in it weigh.
+        whole = np.cumsum(np.bincount(step, known.weight[at[inside]], len(latent)))
         for size in np.unique(steps):
             own = slice(*np.searchsorted(steps, [size, size + 1]))
             doc, start, end = stretches(first, size)
+            heavy = whole[end] - whole[start] >= 0.99 * least[own].min()
+            doc, start, end = doc[heavy], start[heavy], end[heavy]
             row, column = np.nonzero(products[end, own] - products[start, own] >= least[own])
             for i, p in zip(row, column + own.start):
                 a, b = begin[start[i]], min(begin[end[i] - 1] + STEP, w.first[doc[i] + 1])
