@@ -107,12 +107,12 @@ def test_repeated_keys_are_no_error(spark):
     assert problems == {(1, 1, "null_id", None), (1, 2, "text_number", "id"), (1, 2, "fractional_number", "gameType"), (2, None, "no_data", None), (3, None, "unparsable", None)}
     docs = staged(spark, '{"id":7,"id":7,"plays":[{"eventId":1,"eventId":2,"details":{"b":1,"a":2,"b":3}}],"rosterSpots":[{"c":1,"c":2}]}')
     play = F.get(documents.elements_of("plays"), F.lit(0))
-    profiles = {
-        documents.element_key_sets("plays"): [("details", 0, 0), ("eventId", 1, 1)],
-        documents.key_sets(documents.details_of(play)): [("a", 0, 0), ("b", 1, 1)],
-        documents.element_key_sets("plays", documents.details_of): [("a", 0, 0), ("b", 1, 1)],
-        documents.element_key_sets("rosterSpots"): [("c", 0, 0)],
-    }
-    for keys, want in profiles.items():
+    profiles = [
+        (documents.element_key_sets("plays"), [("details", 0, 0), ("eventId", 1, 1)]),
+        (documents.key_sets(documents.details_of(play)), [("a", 0, 0), ("b", 1, 1)]),
+        (documents.element_key_sets("plays", documents.details_of), [("a", 0, 0), ("b", 1, 1)]),
+        (documents.element_key_sets("rosterSpots"), [("c", 0, 0)]),
+    ]
+    for keys, want in profiles:
         assert [tuple(r) for r in documents.profile(docs.select(keys.alias("keys"))).collect()] == want
     assert sorted(r.key for r in documents.unmapped_detail_keys(docs.select("game_id", documents.detail_keys().alias("details"))).collect()) == ["a", "b"]
