@@ -9,7 +9,9 @@ a given percentage.  The links are found in three steps, each on fewer rows:
 3. All links left between different groups are found by prefix filtering.  With
    n-grams ordered from rare to frequent, two similar sets share one among
    their first few.  Candidates that pass the length, positional and suffix
-   filters are compared once in full.
+   filters are compared once in full.  A few numbers that travel with each set
+   tell the join how much two sets differ at least, so that large groups of
+   documents with a passage in common don't come out of it as pairs.
 
 The order of n-grams uses counts over all documents in a table of fixed size.
 Any order gives the same links; a better one gives fewer candidates.
@@ -33,6 +35,8 @@ BUCKETS = 1 << 20
 PARTS = 256
 HASHES = 8
 BANDS = 4
+BITS = [f"b{k}" for k in range(PARTS // 64)]
+ODD = f"struct<{', '.join(f'{b}: long' for b in BITS)}>"
 SEEDS = np.random.default_rng(7).integers(0, 1 << 63, HASHES, dtype=np.uint64)
 
 
@@ -56,13 +60,15 @@ def signatures(n: int) -> Column:
     """Function of a text column: set size, a 128-bit digest of the set, its min-hashes, and how many n-grams fall into each part.
 
     The parts split all possible hashes evenly.  They are left null for a set
-    with more n-grams in one part than a byte can count.
+    with more n-grams in one part than a byte can count.  ``odd`` has a bit for
+    each part, set if the number there is odd.
     """
 
-    @F.arrow_udf("struct<n: long, x: long, y: long, least: array<long>, parts: binary>")
+    @F.arrow_udf(f"struct<n: long, x: long, y: long, least: array<long>, parts: binary, odd: {ODD}>")
     def sign(text: pa.Array) -> pa.Array:
         sizes, digest, least = np.zeros(len(text), np.int64), np.zeros((2, len(text)), np.uint64), np.zeros((len(text), HASHES), np.uint64)
         parts: list[bytes | None] = []
+        odd = np.zeros((len(text), PARTS // 8), np.uint8)
         for w in word_blocks(text, lower=True):
             grams, first = ngram_sets(w, n)
             some = np.flatnonzero(np.diff(first))
@@ -70,12 +76,15 @@ def signatures(n: int) -> Column:
             place = np.repeat(np.arange(w.hi - w.lo), np.diff(first)) * PARTS + (grams >> np.uint64(56)).astype(np.int64)
             counts = np.bincount(place, minlength=PARTS * (w.hi - w.lo)).reshape(-1, PARTS)
             parts += [c.astype(np.uint8).tobytes() if c.max() < 256 else None for c in counts]
+            odd[w.lo : w.hi] = np.packbits(counts & 1, axis=1)
             for k in (0, 1) if len(some) else ():
                 digest[k, w.lo + some] = np.add.reduceat(mix(grams + SEEDS[k]), first[some])
             for k in range(HASHES) if len(some) else ():
                 least[w.lo + some, k] = np.minimum.reduceat(mix(grams ^ SEEDS[k]), first[some])
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1, dtype=np.int32) * HASHES), pa.array(least.view(np.int64).ravel()))
-        return pa.StructArray.from_arrays([pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest), lists, pa.array(parts, type=pa.binary())], ["n", "x", "y", "least", "parts"])
+        bits = pa.StructArray.from_arrays([pa.array(b) for b in np.ascontiguousarray(odd.view(np.int64).T)], BITS)
+        columns = [pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest), lists, pa.array(parts, type=pa.binary()), bits]
+        return pa.StructArray.from_arrays(columns, ["n", "x", "y", "least", "parts", "odd"])
 
     return sign
 
@@ -173,21 +182,39 @@ def leader_pairs(classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(rows.select(F.col("doc_id").alias("a"), "least"), "a").where(agree >= HASHES * percent // 100 - 1).select("a", "b")
 
 
+def close(a: str, b: str, percent: int) -> Column:
+    """Whether two sets, as structs (n, odd), may be similar; true if one of them is null.
+
+    Each part whose number of n-grams is odd in one set and even in the other
+    holds at least one n-gram that only one of them has.
+    """
+    size = F.col(f"{a}.n") + F.col(f"{b}.n")
+    apart = sum((F.bit_count(F.col(f"{a}.odd.{k}").bitwiseXOR(F.col(f"{b}.odd.{k}"))) for k in BITS), F.lit(0))
+    near = (apart * (100 + percent) <= size * (100 - percent)) & (100 * F.col(f"{a}.n") >= percent * F.col(f"{b}.n"))
+    return F.coalesce(near & (F.col(f"{a}.n") <= F.col(f"{b}.n")), F.lit(True))
+
+
 def prefix_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Candidates between groups that share an n-gram of their prefixes: ``rows`` has (doc_id, part, n, grams)."""
-    keys = stored(rows.select("doc_id", "part", "n", F.posexplode("grams").alias("place", "gram")), "prefixes")
+    """Candidates between groups that share an n-gram of their prefixes: ``rows`` has (doc_id, part, set, grams).
+
+    ``set`` is a struct (n, odd).  Groups meet first, and then their documents.
+    A group with one document for an n-gram brings its set along, so the joins
+    compare sets as early as they can.
+    """
+    keys = stored(rows.select("doc_id", "part", "set", F.posexplode("grams").alias("place", "gram")), "prefixes")
     groups = keys.groupBy("gram").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x != y").select("gram")
     keys = stored(keys.join(groups, "gram"), "shared-prefixes")
-    parts = keys.select("gram", "part").distinct()
-    meeting = parts.toDF("gram", "part_a").join(parts.toDF("gram", "part_b"), "gram").where("part_a != part_b")
-    a = keys.select("gram", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "part", "n", "place")))
-    b = keys.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "n", "place")))
     # The smaller set needs a shorter prefix, as it must share more of itself.
-    a = a.where(f"place_a <= n_a - ceil(2 * {percent} * n_a / {100 + percent})")
-    pairs = meeting.join(a, ["gram", "part_a"]).join(b, ["gram", "part_b"])
-    pairs = pairs.where("(n_a < n_b or (n_a = n_b and doc_id_a < doc_id_b))").where(f"100 * n_a >= {percent} * n_b")
-    most = "1 + least(place_a, place_b) + least(n_a - place_a, n_b - place_b) - 1"
-    pairs = pairs.where(f"({most}) * {100 + percent} >= {percent} * (n_a + n_b)")
+    short = keys.where(f"place <= set.n - ceil(2 * {percent} * set.n / {100 + percent})")
+    a, b = (side.select("gram", *(F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "part", "set", "place"))) for side, name in ((short, "a"), (keys, "b")))
+    only = lambda rows, name: rows.groupBy("gram", f"part_{name}").agg(F.count("*").alias("members"), F.min(f"set_{name}").alias("set")).select(
+        "gram", f"part_{name}", F.when(F.col("members") == 1, F.col("set")).alias(f"only_{name}")
+    )
+    meeting = only(a, "a").join(only(b, "b"), "gram").where((F.col("part_a") != F.col("part_b")) & close("only_a", "only_b", percent))
+    pairs = meeting.join(a, ["gram", "part_a"]).where(close("set_a", "only_b", percent))
+    pairs = pairs.join(b, ["gram", "part_b"]).where(close("set_a", "set_b", percent) & F.expr("set_a.n < set_b.n or doc_id_a < doc_id_b"))
+    most = "1 + least(place_a, place_b) + least(set_a.n - place_a, set_b.n - place_b) - 1"
+    pairs = pairs.where(f"({most}) * {100 + percent} >= {percent} * (set_a.n + set_b.n)")
     return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
 
 
@@ -202,11 +229,11 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     signed = stored(texts.select("doc_id", signatures(n)("text").alias("s")).select("doc_id", "s.*"), "signatures")
     classes = signed.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("class"))
-    members = signed.join(classes, ["n", "x", "y"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class"), "least", "parts")
+    members = signed.join(classes, ["n", "x", "y"], "left").select("doc_id", "n", F.coalesce("class", "doc_id").alias("class"), "least", "parts", "odd")
     members = stored(members, "members")
     own = stored(members.where("n > 0 and doc_id = class").dropDuplicates(["doc_id"]), "own")
     near = components(verified(leader_pairs(own, percent), own, texts, n, percent))
-    parts = own.join(near.toDF("doc_id", "part"), "doc_id", "left").select("doc_id", "n", F.coalesce("part", "doc_id").alias("part"))
+    parts = own.join(near.toDF("doc_id", "part"), "doc_id", "left").select("doc_id", F.struct("n", "odd").alias("set"), F.coalesce("part", "doc_id").alias("part"))
     parts = stored(parts, "parts")
     grams = texts.select("doc_id", prefixes(n, percent, frequencies(texts, n))("text").alias("grams"))
     links = verified(prefix_pairs(parts.join(grams, "doc_id"), percent), own, texts, n, percent)
