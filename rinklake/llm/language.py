@@ -19,26 +19,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rinklake.llm.samples import bounded_sample, in_fold
+from rinklake.llm.samples import in_fold
 from rinklake.llm.text import BYTE_VALUES, NON_LETTER, Memo, Runs, sums_by_text, word_blocks
 from rinklake.sources.tables import read_table
 
 LONGEST_WORD = 32
-LONGEST_PIECE = 10
 UNKNOWN = "und"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 class Pieces:
-    """The vocabulary's pieces of at most ``LONGEST_PIECE`` bytes, found by hash."""
+    """The vocabulary's pieces that fit into a word and the space before it, found by hash."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             words = [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
-        words = [w for w in words if len(w) <= LONGEST_PIECE]
+        words = [w for w in words if len(w) <= LONGEST_WORD + 1]
+        self.longest = max(map(len, words))
         ends = np.cumsum([len(w) for w in words])
         runs = Runs(BYTE_VALUES[np.frombuffer(b"".join(words), dtype=np.uint8)])
         self.hashes = np.unique(runs.hashes(np.append(0, ends[:-1]), ends))
@@ -76,7 +76,7 @@ def lattices(
             runs = Runs(BYTE_VALUES[letters].ravel())
             rows = np.arange(len(words)) * (length + 1)
             yield words, [
-                [pieces.find(runs.hashes(rows + i - m, rows + i)) for m in range(1, min(i, LONGEST_PIECE) + 1)]
+                [pieces.find(runs.hashes(rows + i - m, rows + i)) for m in range(1, min(i, pieces.longest) + 1)]
                 for i in range(length + 2)
             ]
 
@@ -145,15 +145,24 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def fit(texts: DataFrame, vocabulary: str, sample: int = 10_000, words: int = 150_000) -> LanguageModel:
-    """Learn from about ``sample`` of the texts with a language, (doc_id, text, lang).
+def sample_by_language(known: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
+    """About ``most`` texts of each language, or all if they are fewer, chosen by a hash of their id."""
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, most / n) * (1 << 20)))))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")])
 
-    The ``words`` most frequent pairs of language and word of that sample come
-    to the session's own process, where the pieces are learned.
+
+def fit(texts: DataFrame, vocabulary: str, sample: int = 4_000, words: int = 40_000) -> LanguageModel:
+    """Learn from about ``sample`` texts of each language, (doc_id, text, lang).
+
+    Each language's ``words`` most frequent words in that sample come to the
+    session's own process, where the pieces are learned.  So a rare language is
+    learned as well as a common one, whatever the size of the corpus.
     """
     known = texts.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counted = word_counts(bounded_sample(known, "doc_id", sample))
-    top = counted.orderBy(F.desc("n"), "lang", "word").limit(words).toPandas()
+    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    counted = word_counts(sample_by_language(known, sizes, sample) if sizes else known)
+    top = counted.withColumn("rank", rank).where(F.col("rank") <= words).drop("rank").toPandas()
     pieces = Pieces(vocabulary)
     languages = sorted(top["lang"].unique())
     if not languages:
@@ -164,7 +173,8 @@ def fit(texts: DataFrame, vocabulary: str, sample: int = 10_000, words: int = 15
     ends = np.cumsum([len(w) for w in distinct])
     data = np.frombuffer(b"".join(distinct), dtype=np.uint8)
     chances = learn_pieces(pieces, data, np.append(0, ends[:-1]), ends, counts)
-    return LanguageModel(languages, counts.sum(axis=0) / counts.sum(), pieces, chances)
+    shares = np.array([sizes[lang] for lang in languages], dtype=float)
+    return LanguageModel(languages, shares / shares.sum(), pieces, chances)
 
 
 def language(model: LanguageModel) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 
@@ -10,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rinklake.llm import benchmarks, components, language, markov, ngrams, packing, passages, personal, quality, toxicity, vectors
+from rinklake.llm.text import BYTE_VALUES, Runs
 
 TEXTS = "doc_id long, text string, score string, lang string"
 
@@ -250,6 +252,32 @@ def test_languages(spark):
     assert got == {1: "en", 2: "fr", 3: "und", 4: "und", 5: "und"}
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(i, "the cat and the dog went there", "en") for i in range(3000)] + [(i, "une souris dans la maison", "fr") for i in (3000, 3001)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(known, os.path.join(os.environ["TOKENIZER_DIR"], language.VOCABULARY), sample=20, words=6)
+    assert model.languages == ["en", "fr"]
+    assert [r.lang_pred for r in language.identify_languages(known.where("doc_id = 3000"), model).collect()] == ["fr"]
+
+
+def test_word_probability_is_the_sum_over_all_segmentations(tmp_path):
+    # A made-up vocabulary, with one piece that is as long as a word of many bytes.
+    words = [b" ", b"a", b"b", b"ab", b" a", b"ba", b" ab", b" abababababab", b"abababababab"]
+    path = tmp_path / "pieces"
+    path.write_bytes(b"".join(base64.b64encode(w) + b" %d\n" % i for i, w in enumerate(words)))
+    pieces = language.Pieces(str(path))
+    chances = np.vstack([np.random.default_rng(1).random((len(pieces), 2)), np.zeros((1, 2))])
+    number = {w: pieces.find(Runs(BYTE_VALUES[np.frombuffer(w, np.uint8)]).hashes(np.array([0]), np.array([len(w)])))[0] for w in words}
+
+    def plain(rest: bytes) -> np.ndarray:
+        return sum((chances[number[w]] * plain(rest[len(w):]) for w in words if rest.startswith(w)), np.zeros(2)) if rest else np.ones(2)
+
+    texts = [b"abababababab", b"abba", b"a", b"xa"]
+    ends = np.cumsum([len(t) for t in texts])
+    for at, ids in language.lattices(pieces, np.frombuffer(b"".join(texts), np.uint8), np.append(0, ends[:-1]), ends):
+        assert np.allclose(language.forward(ids, chances)[-1], [plain(b" " + texts[i]) for i in at])
+
+
 def test_likelihood_is_the_sum_over_all_state_sequences():
     draw = np.random.default_rng(2)
     part = lambda *size: (lambda x: x / x.sum(axis=-1, keepdims=True))(draw.random(size))
