@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rinklake.sources.tables import list_children, path_exists, table_path
+from rinklake.sources.tables import list_children, path_exists, read_few_bodies, table_path
 
 
 def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -23,6 +23,7 @@ def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     A table stored as one file is streamed by watching its folder with a
     file-name filter; a table stored as a folder is streamed directly.
     """
+    read_few_bodies(spark)
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
