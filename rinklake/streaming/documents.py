@@ -31,7 +31,8 @@ _PLAYS = "plays"
 
 
 def _current(log: DataFrame) -> DataFrame:
-    return first_per_key(log, "game_id", ["retrieve_dtm", "fetch_id"], carry=["fetch_id", "retrieve_dtm", "payload"])
+    """Which document of each game is current; its body stays in the log and is not shuffled."""
+    return first_per_key(log, "game_id", ["retrieve_dtm", "fetch_id"], carry=["fetch_id", "retrieve_dtm"])
 
 
 def stage_batch(batch: DataFrame, batch_id: int, base: str, with_plays: bool) -> None:

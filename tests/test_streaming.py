@@ -7,6 +7,7 @@ run over the same checkpoint must change nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -53,6 +54,14 @@ def test_document_stream_matches_batch(spark, data_root):
     assert again == want
 
 
+def test_current_documents_are_found_without_their_bodies(spark, tmp_path):
+    noon, early = dt.datetime(2025, 1, 1, 12), dt.datetime(2025, 1, 1, 9)
+    columns = "fetch_id long, requested_game_id long, retrieve_dtm timestamp_ntz, http_status int, payload string"
+    for batch, row in enumerate([(1, 7, noon, 200, '{"id":7}'), (2, 7, early, 200, '{"id":7,"plays":[]}')]):
+        doc_streams.stage_batch(spark.createDataFrame([row], columns), batch, str(tmp_path), with_plays=False)
+    assert spark_rows(doc_streams.current_staged(spark, str(tmp_path))) == [(7, 2, early)]
+
+
 def test_play_and_rate_streams_match_batch(spark, data_root):
     folder = table_dir(data_root, "odd")
     root = late_fetch_root(folder)
