@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rinklake.functions.spec import typed_columns
 from rinklake.plans import facts, scoring
 from rinklake.plans.columns import PLAY_FIELDS
-from rinklake.sources.documents import staged_documents
+from rinklake.sources.documents import read_fetches, staged_documents
 from rinklake.sources.tables import materialize, read_table, workspace
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:
-    return staged_documents(read_table(spark, root, "pbp_fetches"))
+    return staged_documents(read_fetches(spark, root))
 
 
 def _rosters(spark: SparkSession, root: str) -> DataFrame:

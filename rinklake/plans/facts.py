@@ -86,9 +86,9 @@ def shred_plays(docs: DataFrame, now=None, keep: list[str] | None = None, play_f
     keep = keep or []
     root_fields = DOC_ROOT_FIELDS[1:] if root_fields is None else root_fields
     root = typed_columns(F.col("doc"), root_fields)
-    exploded = docs.select(
-        "game_id", *root, "retrieve_dtm", *keep, elements_of(F.col("doc.plays"))
-    ).where(F.col("_pos").isNotNull())
+    # The document's own columns are read first, lest each play carry a copy of the whole document.
+    whole = docs.select("game_id", *root, "retrieve_dtm", *keep, F.col("doc.plays").alias("_plays"))
+    exploded = whole.select(*[c for c in whole.columns if c != "_plays"], elements_of(F.col("_plays"))).where(F.col("_pos").isNotNull())
     exploded = exploded.withColumn("_elem", F.from_json("_elem", struct_schema(play_fields)))
     columns = ["game_id", *[f.name for f in root_fields], *[f.name for f in play_fields], "create_dtm", "update_dtm"]
     return exploded.select(
