@@ -23,7 +23,7 @@ from rinklake.operators.upsert import gate_anti
 from rinklake.plans import facts
 from rinklake.plans.columns import PLAY_COLUMNS
 from rinklake.sources.documents import staged_documents
-from rinklake.sources.tables import read_table, workspace
+from rinklake.sources.tables import read_table, with_places, workspace
 from rinklake.streaming.runner import read_log, run_until_caught_up, stream_table, write_batch
 
 _CANDIDATES = "candidates"
@@ -38,16 +38,19 @@ def _current(log: DataFrame) -> DataFrame:
 def stage_batch(batch: DataFrame, batch_id: int, base: str, with_plays: bool) -> None:
     """Add this batch's improvements to the candidate log (and their plays to the play log)."""
     spark = batch.sparkSession
-    firsts = staged_documents(batch)
     earlier = read_log(spark, f"{base}/{_CANDIDATES}", before=batch_id)
-    if earlier is not None:
+
+    def improvements(firsts: DataFrame) -> DataFrame:
+        if earlier is None:
+            return firsts
         held = earlier.select("game_id", "retrieve_dtm", "fetch_id")
         not_better = (F.col("_t_retrieve_dtm") < firsts["retrieve_dtm"]) | (
             (F.col("_t_retrieve_dtm") == firsts["retrieve_dtm"]) & (F.col("_t_fetch_id") <= firsts["fetch_id"])
         )
-        firsts = gate_anti(firsts, held, ["game_id"], not_better)
+        return gate_anti(firsts, held, ["game_id"], not_better)
+
     path = f"{base}/{_CANDIDATES}/batch={batch_id}"
-    firsts.write.mode("overwrite").parquet(path)
+    staged_documents(batch, but=improvements).write.mode("overwrite").parquet(path)
     if with_plays:
         candidates = spark.read.parquet(path)
         plays = facts.shred_plays(facts.parse_documents(candidates), keep=["fetch_id"])
@@ -73,7 +76,7 @@ def _empty_staged(spark: SparkSession) -> DataFrame:
 
 def run_staging_stream(spark: SparkSession, root: str, base: str, with_plays: bool) -> None:
     run_until_caught_up(
-        stream_table(spark, root, "pbp_fetches"),
+        with_places(stream_table(spark, root, "pbp_fetches")),
         lambda df, bid: stage_batch(df, bid, base, with_plays),
         f"{base}/_checkpoint",
     )
