@@ -14,8 +14,7 @@ from rinklake.operators.fetch import fetch_to
 from rinklake.plans import facts
 from rinklake.plans.backfill import backfill, new_run_dir
 from rinklake.plans.documents import BACKLOG_TYPES, finished_games, pending_games
-from rinklake.sources.documents import staged_documents
-from rinklake.sources.landing import land_once
+from rinklake.sources.documents import read_fetches, stage_new, staged_documents
 from rinklake.sources.tables import materialize, path_exists, read_table, workspace
 
 
@@ -53,7 +52,7 @@ def incremental_backfill(
     base = state_dir or workspace(spark, "backfill", root)
     staged_path = f"{base}/staged_documents"
     if seed_from_fetches and not path_exists(spark, f"{staged_path}/_SUCCESS"):
-        staged_documents(read_table(spark, root, "pbp_fetches")).write.mode("overwrite").parquet(staged_path)
+        staged_documents(read_fetches(spark, root)).write.mode("overwrite").parquet(staged_path)
     return backfill(
         spark,
         read_table(spark, root, "game_store"),
@@ -76,12 +75,11 @@ def backfill_to_facts(spark: SparkSession, root: str, since: dt.datetime = dt.da
     rows each document gave them.
     """
     base = out or new_run_dir(workspace(spark, "backfill_to_facts", root))
-    fetches, late = read_table(spark, root, "pbp_fetches"), F.col("retrieve_dtm") >= ntz_literal(since)
+    fetches, late = read_fetches(spark, root), F.col("retrieve_dtm") >= ntz_literal(since)
     before = materialize(staged_documents(fetches.where(~late)), f"{base}/staged_documents")
     finished = finished_games(games_replay_snapshots(spark, root, f"{base}/games"), BACKLOG_TYPES)
     pending = pending_keys(finished, "game_id", before.select("game_id")).select(F.col("game_id").alias("requested_game_id"))
-    answers = staged_documents(fetches.where(late).join(pending, "requested_game_id", "left_semi"))
-    staged = land_once(answers, f"{base}/staged_documents", "game_id")
+    staged = stage_new(fetches.where(late), f"{base}/staged_documents", asked=pending)
     docs = facts.parse_documents(staged)
     plays = materialize(facts.shred_plays(docs), f"{base}/play_by_play")
     roster = materialize(facts.shred_roster(docs), f"{base}/game_roster")
