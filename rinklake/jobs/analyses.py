@@ -11,7 +11,7 @@ from rinklake.jobs.facts import plays_of
 from rinklake.jobs.games import games_replay_snapshots
 from rinklake.plans import consistency, facts, forecast, leads, players, shots, standings, teams
 from rinklake.plans.columns import PLAY_FIELDS
-from rinklake.sources.documents import staged_documents
+from rinklake.sources.documents import read_fetches, staged_documents
 from rinklake.sources.tables import materialize, read_table, workspace
 
 
@@ -23,7 +23,7 @@ def season_standings(spark: SparkSession, root: str) -> DataFrame:
 
 def player_season_totals(spark: SparkSession, root: str) -> DataFrame:
     """Games, goals, assists and points of every player, by season and game type."""
-    staged = materialize(staged_documents(read_table(spark, root, "pbp_fetches")), workspace(spark, "player_totals_staged", root))
+    staged = materialize(staged_documents(read_fetches(spark, root)), workspace(spark, "player_totals_staged", root))
     docs = facts.parse_documents(staged)
     season = F.from_json("payload", "season string, gameType string")
     games = staged.select("game_id", season.alias("doc")).select("game_id", json_long(F.col("doc.season")).alias("season_id"), json_long(F.col("doc.gameType")).alias("game_type"))
