@@ -60,7 +60,7 @@ def win_rate_by_lead(spark: SparkSession, root: str) -> DataFrame:
 
 def game_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Final games compared with their plays and rosters."""
-    staged = materialize(staged_documents(read_table(spark, root, "pbp_fetches")), workspace(spark, "consistency_staged", root))
+    staged = materialize(staged_documents(read_fetches(spark, root)), workspace(spark, "consistency_staged", root))
     docs = facts.parse_documents(staged)
     plays = materialize(facts.shred_plays(docs), workspace(spark, "consistency_plays", root))
     return consistency.game_consistency(read_table(spark, root, "game_store"), plays, facts.shred_roster(docs))
