@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,6 @@ END = 2
 #: A task packs once so many tokens wait, and then keeps its emptiest sequences open for what follows.
 HELD_TOKENS = 1 << 24
 OPEN_SEQUENCES = 64
-#: The local search looks at so many underfull sequences.
-SEARCHED = 128
 
 #: First bytes, in UTF-8, of white space outside ASCII: U+0085 and U+00A0; U+1680; U+2000 to U+205F; U+3000.
 WIDE_SPACES = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -137,49 +136,80 @@ def best_fit(sizes: list[int], length: int) -> list[list[int]]:
     return sequences
 
 
-def exchange(full: list[int], low: list[int], sizes: list[int], room: int) -> tuple[list[int], list[int]] | None:
-    """The exchange that fills the fuller sequence most: pieces it gives, and one or two it gets for them.
-
-    It may get one piece for none, one for one, or two for one.  None if no exchange adds to it.
-    """
-    best, choice = 0, None
-    pairs = {}  # up to two pieces of each size; more would only repeat the same exchanges
-    for i in low:
-        pairs.setdefault(sizes[i], []).append(i)
-    one = [x[0] for x in pairs.values()]
-    two = [i for x in pairs.values() for i in x[:2]]
-    gets = [(sizes[i], [i]) for i in one] + [(sizes[i] + sizes[j], [i, j]) for k, i in enumerate(two) for j in two[:k]]
-    for given, gives in [(0, []), *((size, [i]) for size, i in {sizes[i]: i for i in full}.items())]:
-        for got, pieces in gets:
-            if best < got - given <= room and (gives or len(pieces) == 1):
-                best, choice = got - given, (gives, pieces)
-                if best == room:
-                    return choice
-    return choice
+class Rooms:
+    """Underfull sequences by the sizes of their pieces: which has most room beside a piece of that size."""
+
+    def __init__(self, sequences: list[list[int]], sizes: list[int], fill: list[int], length: int):
+        self.sequences, self.sizes, self.fill, self.length = sequences, sizes, fill, length
+        self.versions = [0] * len(sequences)
+        self.heaps: list[list[tuple[int, int, int]]] = [[] for _ in range(length + 1)]
+        #: The largest piece that fits in place of one of each size, or into free room for size 0.
+        self.reach = np.zeros(length + 1, dtype=np.int64)
+
+    def held(self, k: int) -> set[int]:
+        return {0, *(self.sizes[i] for i in self.sequences[k])}
+
+    def add(self, k: int) -> None:
+        room = self.length - self.fill[k]
+        for size in self.held(k) if room else ():
+            heappush(self.heaps[size], (-room, k, self.versions[k]))
+            self.reach[size] = max(self.reach[size], size + room)
+
+    def drop(self, k: int) -> None:
+        self.versions[k] += 1
+        for size in self.held(k):
+            heap = self.heaps[size]
+            while heap and heap[0][2] != self.versions[heap[0][1]]:
+                heappop(heap)
+            self.reach[size] = size - heap[0][0] if heap else 0
+
+    def exchange(self, low: int) -> tuple[int, int, list[int]] | None:
+        """The exchange that takes most from ``low``: the other sequence, the size it gives (0: none), the pieces it gets."""
+        own: dict[int, list[int]] = {}  # up to two pieces of each size; more would only repeat the same exchanges
+        for i in self.sequences[low]:
+            own.setdefault(self.sizes[i], []).append(i)
+        two = [i for x in own.values() for i in x[:2]]
+        gets = {self.sizes[i] + self.sizes[j]: [i, j] for k, i in enumerate(two) for j in two[:k]}
+        gets |= {size: x[:1] for size, x in own.items()}
+        got = np.array([size for size in gets if size <= self.length], dtype=np.int64)
+        given = np.searchsorted(np.maximum.accumulate(self.reach), got)  # the smallest size that makes room
+        if not len(got) or (got - given).max() <= 0:
+            return None
+        best = int((got - given).argmax())
+        return self.heaps[given[best]][0][1], int(given[best]), gets[int(got[best])]
 
 
 def search(sequences: list[list[int]], sizes: list[int], length: int) -> list[list[int]]:
     """Empty underfull sequences into the others by moves and swaps.
 
-    Each step takes tokens from one sequence to a fuller one, so the sum of
-    squared fills rises and the search ends.  It covers the ``SEARCHED``
-    emptiest sequences, which have nearly all the room.
+    Each step takes tokens from one sequence to one at least as full, so the sum
+    of squared fills rises and the search ends: when no step is left between any
+    two sequences, or when there are as few as the tokens need at least.
     """
     fill = [sum(sizes[i] for i in s) for s in sequences]
-    under = sorted((k for k in range(len(sequences)) if fill[k] < length), key=fill.__getitem__)[:SEARCHED]
+    count, least = sum(map(bool, sequences)), -(-sum(fill) // length)
     changed = True
-    while changed:
+    while changed and count > least:
         changed = False
-        under = sorted((k for k in under if 0 < fill[k] < length), key=fill.__getitem__)
-        for place, low in enumerate(under):
-            for k in reversed(under[place + 1 :]):
-                while 0 < fill[low] <= fill[k] < length and (found := exchange(sequences[k], sequences[low], sizes, length - fill[k])):
-                    gives, gets = found
-                    sequences[k] = [i for i in sequences[k] if i not in gives] + gets
-                    sequences[low] = [i for i in sequences[low] if i not in gets] + gives
-                    moved = sum(sizes[i] for i in gets) - sum(sizes[i] for i in gives)
-                    fill[k], fill[low] = fill[k] + moved, fill[low] - moved
-                    changed = True
+        under = sorted((k for k in range(len(sequences)) if 0 < fill[k] < length), key=fill.__getitem__)
+        rooms = Rooms(sequences, sizes, fill, length)
+        for k in under:
+            rooms.add(k)
+        for low in under:
+            rooms.drop(low)
+            while found := rooms.exchange(low):
+                k, given, gets = found
+                gives = [next(i for i in sequences[k] if sizes[i] == given)] if given else []
+                rooms.drop(k)
+                moved = sum(sizes[i] for i in gets) - given
+                sequences[k] = [i for i in sequences[k] if i not in gives] + gets
+                sequences[low] = [i for i in sequences[low] if i not in gets] + gives
+                fill[k], fill[low] = fill[k] + moved, fill[low] - moved
+                rooms.add(k)
+                changed = True
+            count -= not fill[low]
+            if count == least:
+                break
     return [s for s in sequences if s]
 
 

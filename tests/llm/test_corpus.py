@@ -137,6 +137,15 @@ def test_the_packing_search_saves_sequences_that_best_fit_needs():
     assert saved >= 5
 
 
+def test_the_packing_search_covers_all_sequences_with_room():
+    draw = random.Random(7)
+    sizes = [draw.randint(200, 400) for _ in range(4000)]
+    packed = packing.pack_sizes(sizes, 1024)
+    assert sorted(i for s in packed for i in s) == list(range(4000))
+    assert max(sum(sizes[i] for i in s) for s in packed) <= 1024
+    assert len(packed) <= 1.02 * sum(sizes) / 1024
+
+
 def test_near_copies_among_vectors(spark):
     random_state = np.random.default_rng(6)
     base = random_state.standard_normal((60, 16))
