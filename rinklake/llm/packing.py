@@ -30,9 +30,8 @@ from rinklake.sources.tables import read_table
 TOKENIZER = "byte_bpe_50k.json"
 LENGTH = 1024
 END = 2
-#: A task packs once so many tokens wait, and then keeps its emptiest sequences open for what follows.
+#: A task packs once so many tokens wait, and then keeps all sequences that still have room open for what follows.
 HELD_TOKENS = 1 << 24
-OPEN_SEQUENCES = 64
 
 #: First bytes, in UTF-8, of white space outside ASCII: U+0085 and U+00A0; U+1680; U+2000 to U+205F; U+3000.
 WIDE_SPACES = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -280,8 +279,7 @@ def place(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
             rows = pa.concat_tables(held).combine_chunks()
             sizes = rows["length"].to_pylist()
             sequences = pack_sizes(sizes, length)
-            sequences.sort(key=lambda s: -sum(sizes[i] for i in s))
-            ready = sequences if last else sequences[:-OPEN_SEQUENCES]
+            ready = [s for s in sequences if last or sum(sizes[i] for i in s) == length]
             order = np.array([i for s in ready for i in s], dtype=np.int64)
             counts = np.array([len(s) for s in ready], dtype=np.int64)
             offsets = np.array([o for s in ready for o in np.cumsum([0, *(sizes[i] for i in s[:-1])])], dtype=np.int64)

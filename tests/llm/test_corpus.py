@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rinklake.llm import benchmarks, components, language, markov, ngrams, packing, passages, personal, quality, toxicity, vectors
@@ -146,6 +147,13 @@ def test_the_packing_search_covers_all_sequences_with_room():
     assert len(packed) <= 1.02 * sum(sizes) / 1024
 
 
+def test_sequences_with_room_wait_for_later_pieces(spark):
+    # More tokens than wait at once; every later piece fits beside an earlier one.
+    length = F.when(F.col("id") < 28_000, 600).otherwise(424).cast("long")
+    placed = packing.place(spark.range(0, 56_000, 1, 1).select("id", length.alias("length")), 1)
+    assert placed.select("sequence_id").distinct().count() == 28_000
+
+
 def test_near_copies_among_vectors(spark):
     random_state = np.random.default_rng(6)
     base = random_state.standard_normal((60, 16))
