@@ -43,7 +43,8 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    return personal.redact(docs, personal.fit(docs))
+    spans = stored(personal.with_spans(docs), "spans")
+    return personal.redact(spans, personal.fit(spans))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -187,6 +187,23 @@ def test_personal_data(spark):
     assert redacted[0] is None and redacted[5] == "[card] and 4111111111111112" and redacted[6] == "call [phone])"
 
 
+def test_personal_data_is_learned_from_all_documents(spark):
+    # Card and order numbers are made up for the test.  Only documents with a high hash have any.
+    some = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) > 0.9 * (1 << 20)
+    text = F.when(some, "pay by card 4111 1111 1111 1111 for order 2024-118-7").otherwise("nothing here")
+    documents = spark.range(30_000).toDF("doc_id").withColumn("text", text)
+    model = personal.fit(documents)
+    assert model.trees and model.least < float("inf")
+
+
+def test_spans_found_before_give_the_same_personal_data(spark):
+    # The address and the number are made up for the test.
+    documents = spark.createDataFrame([(1, "write to a.b@example.org"), (2, "call +49 30 1234567 now"), (3, None)], "doc_id long, text string")
+    model, spans = personal.SpanModel([], float("inf")), personal.with_spans(documents)
+    assert personal.find(spans.drop("text"), model).select("doc_id", "personal").collect() == personal.find(documents, model).select("doc_id", "personal").collect()
+    assert personal.redact(spans, model).collect() == personal.redact(documents, model).collect()
+
+
 def test_benchmark_passages(spark):
     items = sentences(8, 6, 40)
     filler = sentences(9, 60, 200)
