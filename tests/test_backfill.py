@@ -11,7 +11,7 @@ import os
 import tempfile
 
 from rinklake.operators.fetch import fetch_by_key
-from rinklake.plans.backfill import backfill
+from rinklake.plans.backfill import backfill, rounds_at_once
 from rinklake.plans.documents import finished_games
 from tests.test_hand_cases import GAME_SCHEMA_FULL, T1, game_row
 
@@ -75,6 +75,22 @@ def test_backfill_failures_end_the_run_and_retry_next_run(spark):
     assert {r["game_id"]: r["status"] for r in rerun.collect()} == {3: "failed", 6: "staged"}
 
 
+def test_batches_share_a_fetch_when_the_rate_allows(spark):
+    folder = archive([1, 2, 6])
+    state = tempfile.mkdtemp(prefix="bf-")
+    template = "file://" + folder + "/{id}.json"
+    out = backfill(spark, games_table(spark), f"{state}/staged", f"{state}/run1", template, 1, max_rounds=3, max_rate=1000.0, retries=0)
+    assert sorted((r["game_id"], r["status"], r["round"]) for r in out.collect()) == [(1, "staged", 0), (2, "staged", 1), (3, "failed", 2)]
+    assert [name for name in os.listdir(f"{state}/run1") if name.startswith("fetched")] == ["fetched_00000"]
+    rest = backfill(spark, games_table(spark), f"{state}/staged", f"{state}/run2", template, 1, max_rate=1000.0, retries=0)
+    assert sorted((r["game_id"], r["status"], r["round"]) for r in rest.collect()) == [(3, "failed", 0), (6, "staged", 1)]
+
+
+def test_a_slow_rate_stores_every_batch_by_itself():
+    assert rounds_at_once(100, 2.0) == rounds_at_once(None, 1000.0) == 1
+    assert rounds_at_once(25, 2.0) == 4
+
+
 def test_fetch_reports_missing_files(spark):
     folder = archive([1])
     keys = spark.createDataFrame([(1,), (9,)], "game_id bigint")
