@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from rinklake.operators.backlog import batch_keys, pending_keys
 from rinklake.operators.fetch import fetch_to
 from rinklake.plans.documents import BACKLOG_TYPES, finished_games
-from rinklake.sources.documents import staged_documents
-from rinklake.sources.landing import land_once
-from rinklake.sources.tables import path_exists
+from rinklake.sources.documents import stage_new
+from rinklake.sources.tables import PLACE, path_exists, with_places
 
 #: Batches are fetched together as long as their requests fit into so many seconds.
 FETCH_SECONDS = 60
@@ -37,13 +36,14 @@ STATUS_SCHEMA = "game_id bigint, status string, http_status int, error string, r
 
 
 def _as_fetch_rows(results: DataFrame, first_id: int) -> DataFrame:
-    """Fetch results in the fetch-result table's shape."""
-    return results.select(
+    """Stored fetch results in the fetch-result table's shape, with their places."""
+    return with_places(results).select(
         (F.lit(first_id) + F.monotonically_increasing_id()).alias("fetch_id"),
         F.col("key").alias("requested_game_id"),
         "retrieve_dtm",
         "http_status",
         "payload",
+        *PLACE,
     )
 
 
@@ -91,9 +91,7 @@ def backfill(
         if batch.limit(1).count() == 0:
             break
         results = fetch_to(batch, "game_id", template, f"{run_dir}/fetched_{round_no:05d}", max_rate=max_rate, **fetch_options)
-        fetched = _as_fetch_rows(results, round_no << 40)
-        new_docs = staged_documents(fetched)
-        land_once(new_docs, staged_path, "game_id")
+        stage_new(_as_fetch_rows(results, round_no << 40), staged_path)
         status = results.join(
             spark.read.parquet(staged_path).select(F.col("game_id").alias("key"), F.lit(True).alias("_ok")),
             "key",

@@ -13,6 +13,7 @@ import tempfile
 from rinklake.operators.fetch import fetch_by_key
 from rinklake.plans.backfill import backfill, rounds_at_once
 from rinklake.plans.documents import finished_games
+from rinklake.sources.tables import at_places
 from tests.test_hand_cases import GAME_SCHEMA_FULL, T1, game_row
 
 
@@ -86,6 +87,17 @@ def test_batches_share_a_fetch_when_the_rate_allows(spark):
     assert sorted((r["game_id"], r["status"], r["round"]) for r in rest.collect()) == [(3, "failed", 0), (6, "staged", 1)]
 
 
+def test_fetched_bodies_are_staged_from_their_places(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr("rinklake.sources.documents.at_places", lambda table, chosen: seen.append(chosen.columns) or at_places(table, chosen))
+    folder = archive([1, 2, 3, 6])
+    state = tempfile.mkdtemp(prefix="bf-")
+    backfill(spark, games_table(spark), f"{state}/staged", f"{state}/run1", "file://" + folder + "/{id}.json", None, max_rate=1000.0, retries=0)
+    assert len(seen) == 1 and "payload" not in seen[0]
+    stored = spark.read.parquet(f"{state}/staged").collect()
+    assert {r["game_id"]: json.loads(r["payload"])["id"] for r in stored} == {1: 1, 2: 2, 3: 3, 6: 6}
+
+
 def test_a_slow_rate_stores_every_batch_by_itself():
     assert rounds_at_once(100, 2.0) == rounds_at_once(None, 1000.0) == 1
     assert rounds_at_once(25, 2.0) == 4
